@@ -1,0 +1,79 @@
+"""Gradient-boosted tree forecasters on the feature table (MLlib ``GBTRegressor``).
+
+Presets mirror three boosting styles:
+
+* depth-limited trees with one-hot categories,
+* leaf-limited trees (leaf budget mapped to a depth, minimum rows per leaf),
+* trees that split on categories directly (indexed nominal features).
+
+MLlib's squared loss fits each new tree to twice the residual, so a learning
+rate ``lr`` of other boosting libraries corresponds to ``stepSize = lr / 2``.
+Null features are imputed with training means (MLlib trees take no nulls).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+
+from velocast.models.encoding import one_hot_stages
+
+LABEL = "log_bike_count"
+
+
+def step_size(learning_rate: float) -> float:
+    return learning_rate / 2.0
+
+
+def depth_for_leaves(num_leaves: int, max_depth: int | None = None) -> int:
+    """Depth whose full tree has at least ``num_leaves`` leaves, capped by a positive ``max_depth``."""
+    d = max(1, math.ceil(math.log2(max(num_leaves, 2))))
+    if max_depth and max_depth > 0:
+        d = min(d, max_depth)
+    return min(d, 30)
+
+
+def gbt(n_trees: int, depth: int, learning_rate: float, min_rows_per_leaf: int = 1,
+        max_bins: int = 32, seed: int = 42, label: str = LABEL) -> GBTRegressor:
+    return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
+                        lossType="squared", maxIter=n_trees, maxDepth=min(depth, 30),
+                        stepSize=step_size(learning_rate), minInstancesPerNode=min_rows_per_leaf,
+                        maxBins=max_bins, seed=seed, subsamplingRate=1.0, featureSubsetStrategy="all",
+                        cacheNodeIds=True, checkpointInterval=10)
+
+
+def _imputed(numeric: Sequence[str]) -> tuple[list, list[str]]:
+    out = [f"{c}_imp" for c in numeric]
+    return [Imputer(inputCols=list(numeric), outputCols=out, strategy="mean")], out
+
+
+def one_hot_tree_pipeline(numeric: Sequence[str], categorical: Sequence[str], model: GBTRegressor) -> Pipeline:
+    """Impute numbers, one-hot categories, assemble, boost."""
+    imp, num_out = _imputed(numeric)
+    stages = imp + one_hot_stages(categorical)
+    stages.append(VectorAssembler(inputCols=num_out + [f"{c}_oh" for c in categorical], outputCol="features"))
+    stages.append(model)
+    return Pipeline(stages=stages)
+
+
+def categorical_tree_pipeline(numeric: Sequence[str], categorical: Sequence[str], model: GBTRegressor) -> Pipeline:
+    """Impute numbers; index categories as nominal features the trees split on directly.
+
+    ``maxBins`` must cover the largest category count; unseen categories at
+    scoring time go to an extra index.
+    """
+    imp, num_out = _imputed(numeric)
+    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
+    asm = VectorAssembler(inputCols=num_out + [f"{c}_idx" for c in categorical], outputCol="features")
+    return Pipeline(stages=imp + idx + [asm, model])
+
+
+def vector_slot_names(df, column: str = "features") -> list[str]:
+    """Names of an assembled vector's slots, from its ML attribute metadata."""
+    attrs = df.schema[column].metadata.get("ml_attr", {}).get("attrs", {})
+    slots = [(a["idx"], a.get("name", str(a["idx"]))) for group in attrs.values() for a in group]
+    return [name for _, name in sorted(slots)]
