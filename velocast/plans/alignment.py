@@ -163,3 +163,51 @@ def counter_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = joins.join_on_time(readings, temp, how="inner")
     return pairs.groupBy("counter_name", F.hour("date").cast("int").alias("hour")).agg(
         F.avg("log_bike_count").alias("mean_log"), F.avg("t_filled").alias("mean_t"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for result checks.
+_HOURLY_WEATHER = """(SELECT date, avg(t) AS t, avg(u) AS u, avg(ff) AS ff, avg(rr1) AS rr1
+                      FROM weather_obs GROUP BY date)"""
+
+JOIN_COUNTS_WEATHER_INNER_SQL = f"""
+SELECT c.counter_id, c.date, c.bike_count, w.t, w.u, w.ff, w.rr1
+FROM counter_hours c JOIN {_HOURLY_WEATHER} w ON c.date = w.date
+"""
+
+JOIN_COUNTS_WEATHER_LEFT_RAW_SQL = """
+SELECT c.counter_id, c.date, c.bike_count, w.t, w.ff
+FROM counter_hours c LEFT JOIN weather_obs w ON c.date = w.date
+"""
+
+_FRENCH_DAILY = """(SELECT CAST(strptime(dateRep, '%d/%m/%Y') AS DATE) AS day, sum(cases) AS cases
+                    FROM (SELECT DISTINCT * FROM daily_cases WHERE countriesAndTerritories = 'France')
+                    GROUP BY 1)"""
+
+JOIN_DAILY_CASES_SQL = f"""
+SELECT c.counter_id, c.date, c.bike_count, d.cases AS covid_cases
+FROM counter_hours c LEFT JOIN {_FRENCH_DAILY} d ON CAST(c.date AS DATE) = d.day
+"""
+
+ROLLING_MEAN_CASES_SQL = f"""
+SELECT day, cases, avg(cases) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg_7
+FROM {_FRENCH_DAILY}
+"""
+
+CUMULATIVE_TO_DAILY_SQL = """
+SELECT date, coalesce(total_cas_confirmes - lag(total_cas_confirmes) OVER (ORDER BY date), 0) AS new_cases
+FROM case_totals
+"""
+
+WEATHER_HOURLY_GRID_SQL = """
+WITH h AS (SELECT date_trunc('hour', date) AS hour, avg(t) AS t, avg(u) AS u, avg(ff) AS ff, avg(rr1) AS rr1,
+                  count(*) AS n_reports FROM weather_obs GROUP BY 1),
+g AS (SELECT unnest(range(min(hour), max(hour) + INTERVAL 1 MINUTE, INTERVAL 1 HOUR)) AS hour FROM h)
+SELECT g.hour, h.t, h.u, h.ff, h.rr1, coalesce(h.n_reports, 0) AS n_reports FROM g LEFT JOIN h USING (hour)
+"""
+
+DAILY_COUNTS_WITH_WEATHER_SQL = """
+WITH c AS (SELECT counter_id, CAST(date AS DATE) AS day, sum(bike_count) AS total FROM counter_hours GROUP BY 1, 2),
+w AS (SELECT CAST(date AS DATE) AS day, avg(t) AS t_mean,
+             sum(CASE WHEN rr1 < 0 THEN 0.0 ELSE rr1 END) AS rr1_sum FROM weather_obs GROUP BY 1)
+SELECT c.counter_id, c.day, c.total, w.t_mean, w.rr1_sum FROM c LEFT JOIN w USING (day)
+"""

@@ -106,3 +106,58 @@ def counter_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
                               ["counter_name", "site_name", "latitude", "longitude", "date"], position=True)
     return clean.first_row_per_key(df, ["counter_name"], ["date", tables.POSITION],
                                    ["site_name", "latitude", "longitude"])
+
+
+# Reference SQL (DuckDB, tables as views under their names) for result checks.
+FILTER_DATE_RANGE_SQL = """
+SELECT counter_id, date, bike_count, site_id FROM counter_hours
+WHERE date >= TIMESTAMP '2021-01-01 00:00:00' AND date <= TIMESTAMP '2021-01-31 00:00:00'
+"""
+
+FILTER_COUNTER_WINDOW_SQL = """
+SELECT counter_id, counter_name, date, bike_count, log_bike_count FROM counter_hours
+WHERE counter_name = (SELECT arg_min(counter_name, counter_id) FROM counter_hours WHERE site_id = 100047545)
+  AND date > TIMESTAMP '2021-03-01 00:00:00' AND date < TIMESTAMP '2021-03-08 00:00:00'
+"""
+
+INVALID_CASE_ROWS_SQL = """
+SELECT 'invalid' AS status, count(*) FILTER (WHERE cases < 0) AS n FROM daily_cases
+ WHERE countriesAndTerritories = 'France'
+UNION ALL SELECT 'valid', count(*) FILTER (WHERE cases >= 0) FROM daily_cases
+ WHERE countriesAndTerritories = 'France'
+UNION ALL SELECT 'positive', count(*) FILTER (WHERE cases > 0) FROM daily_cases
+ WHERE countriesAndTerritories = 'France'
+"""
+
+DROP_NULL_WEATHER_ROWS_SQL = """
+SELECT date, t, ff, pres, rafper, u, vv, rr1, rr3, rr6, rr12, td, ww, raf10, etat_sol FROM weather_obs
+WHERE t IS NOT NULL AND ff IS NOT NULL AND pres IS NOT NULL AND rafper IS NOT NULL AND u IS NOT NULL
+  AND vv IS NOT NULL AND rr1 IS NOT NULL AND rr3 IS NOT NULL AND rr6 IS NOT NULL AND rr12 IS NOT NULL
+  AND td IS NOT NULL AND ww IS NOT NULL AND raf10 IS NOT NULL AND etat_sol IS NOT NULL
+"""
+
+CLAMP_NEGATIVE_RAIN_SQL = """
+SELECT date,
+  CASE WHEN rr1 < 0 THEN 0.0 ELSE rr1 END AS rr1, CASE WHEN rr3 < 0 THEN 0.0 ELSE rr3 END AS rr3,
+  CASE WHEN rr6 < 0 THEN 0.0 ELSE rr6 END AS rr6, CASE WHEN rr12 < 0 THEN 0.0 ELSE rr12 END AS rr12
+FROM weather_obs
+"""
+
+COERCE_NUMERIC_SQL = """
+SELECT epoch(strptime(dateRep, '%d/%m/%Y'))::BIGINT AS day, cases::DOUBLE AS cases,
+  deaths::DOUBLE AS deaths, popData2019::DOUBLE AS popData2019, cumulative_14d_per_100k,
+  CASE WHEN regexp_full_match(trim(geoId), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(trim(geoId) AS DOUBLE) END AS geoId
+FROM daily_cases WHERE countriesAndTerritories = 'France'
+"""
+
+COUNTER_LOCATIONS_SQL = """
+SELECT counter_name, arg_min(site_name, date) AS site_name, arg_min(latitude, date) AS latitude,
+  arg_min(longitude, date) AS longitude
+FROM counter_hours GROUP BY counter_name
+"""
+
+DROP_SPARSE_COLUMNS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(\"{c}\") AS non_null, count(*) AS rows, "
+    f"count(\"{c}\") >= 0.8 * count(*) AS kept FROM weather_obs"
+    for c in [f.name for f in tables.WEATHER_OBS.fields])

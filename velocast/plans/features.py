@@ -190,3 +190,24 @@ def exploration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = joins.join_on_time(df, weather, how="left")
     df = df.withColumn("hour", F.hour("date"))
     return clean.coerce_numeric(clean.drop_null_rows(df))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for result checks.
+COMFORT_INDEX_SQL = "SELECT date, t, u, t - 0.55 * (1 - u / 100) * (t - 14) AS comfort FROM weather_obs"
+
+RAIN_INTENSITY_SQL = """
+SELECT date, rr1, ((CASE WHEN rr1 > 0 THEN 1 ELSE 0 END) + (CASE WHEN rr3 > 0 THEN 1 ELSE 0 END)
+  + (CASE WHEN rr6 > 0 THEN 1 ELSE 0 END) + (CASE WHEN rr12 > 0 THEN 1 ELSE 0 END))::INT AS rain_intensity
+FROM weather_obs
+"""
+
+HIGH_WIND_FLAG_SQL = """
+SELECT date, ff, (CASE WHEN ff > (SELECT avg(ff) + stddev_samp(ff) FROM weather_obs) THEN 1 ELSE 0 END)::INT
+  AS high_wind FROM weather_obs
+"""
+
+INTERACTION_TERMS_SQL = """
+SELECT c.counter_id, c.date, w.t * sin(2 * pi() * hour(c.date) / 24) AS temp_hour,
+  w.t * hour(c.date) AS temp_hour_raw, w.t * (CASE WHEN isodow(c.date) >= 6 THEN 1 ELSE 0 END) AS weekend_temp
+FROM counter_hours c JOIN (SELECT date, avg(t) AS t FROM weather_obs GROUP BY date) w ON c.date = w.date
+"""

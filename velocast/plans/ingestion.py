@@ -59,3 +59,31 @@ def submission_from_predictions(spark: SparkSession, predictions: DataFrame) ->
     path = fresh_path(spark, "submission")
     sinks.write_submission(numbered, path)
     return sinks.read_submission(spark, path)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for result checks.
+# Ties on the count go to the largest remaining row, a missing installation date ranking lowest.
+INGEST_COUNTER_HOURS_SQL = """
+WITH best AS (
+  SELECT counter_id, date,
+    max(struct_pack(b := bike_count, n := counter_name, s := site_id, sn := site_name,
+                    i := coalesce(counter_installation_date, TIMESTAMP '0001-01-01'), la := latitude, lo := longitude)) AS w
+  FROM counter_hours WHERE bike_count >= 0 GROUP BY counter_id, date)
+SELECT counter_id, nfc_normalize(w.n) AS counter_name, w.s AS site_id, trim(w.sn) AS site_name, date,
+  w.b AS bike_count, ln(1 + w.b) AS log_bike_count, nullif(w.i, TIMESTAMP '0001-01-01') AS counter_installation_date,
+  w.la AS latitude, w.lo AS longitude
+FROM best
+"""
+
+INGEST_WEATHER_OBSERVATIONS_SQL = """
+SELECT date, avg(t) AS t, avg(td) AS td, avg(u) AS u, avg(ff) AS ff, avg(raf10) AS raf10,
+  avg(rafper) AS rafper, avg(pres) AS pres, avg(pmer) AS pmer, avg(vv) AS vv, avg(ww) AS ww,
+  avg(etat_sol) AS etat_sol, avg(rr1) AS rr1, avg(rr3) AS rr3, avg(rr6) AS rr6, avg(rr12) AS rr12,
+  count(*) AS n_reports
+FROM weather_obs GROUP BY date
+"""
+
+INGEST_DAILY_CASES_SQL = """
+SELECT CAST(strptime(dateRep, '%d/%m/%Y') AS DATE) AS day, sum(cases) AS cases, sum(deaths) AS deaths
+FROM (SELECT DISTINCT * FROM daily_cases WHERE countriesAndTerritories = 'France') GROUP BY 1
+"""

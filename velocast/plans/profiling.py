@@ -175,3 +175,89 @@ def holiday_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(F.when(F.col("is_holiday") == 0, F.col("bike_count"))).alias("workday_mean"))
     ratio = F.when(F.col("workday_mean") != 0, F.col("holiday_mean") / F.col("workday_mean"))
     return res.withColumn("ratio", ratio)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for result checks.
+ROWS_PER_SITE_SQL = "SELECT site_name, count(*) AS n FROM counter_hours WHERE site_name IS NOT NULL GROUP BY 1"
+
+GEO_CENTROID_SQL = "SELECT avg(latitude) AS latitude, avg(longitude) AS longitude, count(*) AS n FROM counter_hours"
+
+TIME_EXTENT_SQL = """
+SELECT 'counter_hours' AS "table", count(*) AS n, min(date) AS first, max(date) AS last FROM counter_hours
+UNION ALL
+SELECT 'counter_hours_test', count(*), min(date), max(date) FROM counter_hours_test
+"""
+
+NETWORK_TOTAL_BY_HOUR_SQL = """
+SELECT date, coalesce(sum(bike_count), 0.0) AS total, count(*) AS n_rows FROM counter_hours GROUP BY date
+"""
+
+TOP_COUNTERS_SQL = """
+SELECT (row_number() OVER (ORDER BY total DESC, site_name, counter_name))::INT AS rank,
+  site_name, counter_name, total
+FROM (SELECT site_name, counter_name, coalesce(sum(bike_count), 0.0) AS total
+      FROM counter_hours GROUP BY 1, 2)
+ORDER BY total DESC, site_name, counter_name LIMIT 10
+"""
+
+HOURLY_PROFILE_SQL = """
+SELECT hour(date)::INT AS hour, avg(log_bike_count) AS mean_log FROM counter_hours GROUP BY 1
+"""
+
+WEEKDAY_PROFILE_SQL = """
+SELECT d.weekday, d.day_name, m.mean_count
+FROM (SELECT i::INT AS weekday,
+             ['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'][i + 1] AS day_name
+      FROM range(7) t(i)) d
+LEFT JOIN (SELECT isodow(date) - 1 AS weekday, avg(bike_count) AS mean_count
+           FROM counter_hours GROUP BY 1) m ON d.weekday = m.weekday
+"""
+
+BOX_STATS_SQL = """
+WITH v AS (SELECT site_id, bike_count AS x FROM counter_hours WHERE bike_count IS NOT NULL),
+q AS (SELECT site_id, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY 1)
+SELECT q.site_id, q.n, q.q1, q.median, q.q3,
+  min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lo_whisker,
+  max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS hi_whisker,
+  count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN v USING (site_id) GROUP BY q.site_id, q.n, q.q1, q.median, q.q3
+"""
+
+def _per_column_sql(table: str, columns: list[str], agg: str, value: str) -> str:
+    """One row per column of ``table``: (column, agg over that column)."""
+    parts = [f"SELECT '{c}' AS \"column\", {agg.format(c=f'\"{c}\"')} AS {value} FROM {table}"
+             for c in columns]
+    return "\nUNION ALL ".join(parts)
+
+
+_WEATHER_COLUMNS = [f.name for f in tables.WEATHER_OBS.fields]
+_COUNTER_COLUMNS = [f.name for f in tables.COUNTER_HOURS.fields]
+
+NULL_COUNTS_SQL = (
+    "SELECT * FROM (" + _per_column_sql("weather_obs", _WEATHER_COLUMNS, "count(*) - count({c})", "nulls")
+    + ") WHERE nulls > 0")
+
+NULL_PERCENTAGES_SQL = (
+    "SELECT (row_number() OVER (ORDER BY pct DESC, \"column\"))::INT AS rank, \"column\", pct FROM ("
+    + _per_column_sql("weather_obs", _WEATHER_COLUMNS, "100.0 * (count(*) - count({c})) / count(*)", "pct")
+    + ")")
+
+DISTINCT_COUNTS_SQL = _per_column_sql("counter_hours", _COUNTER_COLUMNS, "count(DISTINCT {c})", "distinct")
+
+WEATHER_MEASURE_SERIES_SQL = """
+SELECT measure, date, avg(value) AS value FROM (
+  UNPIVOT (SELECT date, t, u, ff, rr1, pmer FROM weather_obs) ON t, u, ff, rr1, pmer
+  INTO NAME measure VALUE value)
+WHERE value IS NOT NULL GROUP BY measure, date
+"""
+
+COUNTER_COVERAGE_SQL = """
+WITH h AS (SELECT counter_id, date, max(CASE WHEN bike_count = 0 THEN 1 ELSE 0 END) AS z,
+                  count(*) FILTER (WHERE bike_count IS NULL) AS nulls
+           FROM counter_hours GROUP BY 1, 2)
+SELECT counter_id, min(date) AS first, max(date) AS last, count(*) AS hours,
+  (date_diff('hour', min(date), max(date)) + 1 - count(*)) AS missing,
+  sum(z)::BIGINT AS zero_hours, sum(nulls)::BIGINT AS null_rows
+FROM h GROUP BY counter_id
+"""

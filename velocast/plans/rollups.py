@@ -63,3 +63,56 @@ def weekly_trend_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     b, a = fit.getField("b"), fit.getField("a")
     return weeks.select("week_end", "x", "mean_count", (a + b * F.col("x")).alias("fitted"),
                         b.alias("slope"), a.alias("intercept"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for result checks.
+_WEEK_END = "(CAST(date AS DATE) + CAST(7 - isodow(date) AS INTEGER))"
+
+WEEKLY_SUM_SQL = f"""
+WITH w AS (SELECT {_WEEK_END} AS week_end, sum(bike_count) AS total FROM counter_hours GROUP BY 1),
+g AS (SELECT CAST(unnest(range(min(week_end), max(week_end) + INTERVAL 1 DAY, INTERVAL 7 DAY)) AS DATE)
+      AS week_end FROM w)
+SELECT g.week_end, coalesce(w.total, 0.0) AS total FROM g LEFT JOIN w USING (week_end)
+"""
+
+WEEKLY_MEAN_SQL = f"""
+WITH w AS (SELECT {_WEEK_END} AS week_end, avg(bike_count) AS mean_count, avg(log_bike_count) AS mean_log
+           FROM counter_hours GROUP BY 1),
+g AS (SELECT CAST(unnest(range(min(week_end), max(week_end) + INTERVAL 1 DAY, INTERVAL 7 DAY)) AS DATE)
+      AS week_end FROM w)
+SELECT g.week_end, w.mean_count, w.mean_log FROM g LEFT JOIN w USING (week_end)
+"""
+
+MONTHLY_MEAN_SQL = """
+WITH m AS (SELECT last_day(date) AS month_end, avg(bike_count) AS mean_count FROM counter_hours GROUP BY 1),
+g AS (SELECT last_day(unnest(range(date_trunc('month', min(month_end)),
+                                    date_trunc('month', max(month_end)) + INTERVAL 1 DAY,
+                                    INTERVAL 1 MONTH))) AS month_end FROM m)
+SELECT g.month_end, m.mean_count FROM g LEFT JOIN m USING (month_end)
+"""
+
+_FRENCH_ROWS = """(SELECT DISTINCT * FROM daily_cases WHERE countriesAndTerritories = 'France')"""
+
+MONTHLY_CASE_SUM_SQL = f"""
+SELECT strftime(strptime(dateRep, '%d/%m/%Y'), '%Y-%m') AS month, coalesce(sum(cases), 0)::BIGINT AS cases
+FROM {_FRENCH_ROWS} GROUP BY 1
+"""
+
+WEEKLY_CASES_VS_COUNTS_SQL = f"""
+WITH c AS (SELECT CAST(strptime(dateRep, '%d/%m/%Y') AS DATE) AS d, cases FROM {_FRENCH_ROWS}),
+cw AS (SELECT strftime(d - CAST(isodow(d) - 1 AS INTEGER), '%Y-%m-%d') || '/'
+              || strftime(d + CAST(7 - isodow(d) AS INTEGER), '%Y-%m-%d')
+              AS week, avg(cases) AS mean_cases FROM c GROUP BY 1),
+hw AS (SELECT strftime(CAST(date AS DATE) - CAST(isodow(date) - 1 AS INTEGER), '%Y-%m-%d') || '/'
+              || strftime(CAST(date AS DATE) + CAST(7 - isodow(date) AS INTEGER), '%Y-%m-%d') AS week,
+              avg(log_bike_count) AS mean_log FROM counter_hours GROUP BY 1)
+SELECT week, cw.mean_cases, hw.mean_log FROM cw FULL OUTER JOIN hw USING (week)
+"""
+
+WEEKLY_TREND_LINE_SQL = f"""
+WITH w AS (SELECT {_WEEK_END} AS week_end, avg(bike_count) AS mean_count FROM counter_hours GROUP BY 1
+           HAVING avg(bike_count) IS NOT NULL),
+x AS (SELECT week_end, (row_number() OVER (ORDER BY week_end) - 1) AS x, mean_count FROM w),
+f AS (SELECT regr_slope(mean_count, x) AS b, regr_intercept(mean_count, x) AS a FROM x)
+SELECT week_end, x, mean_count, a + b * x AS fitted, b AS slope, a AS intercept FROM x, f
+"""

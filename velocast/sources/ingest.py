@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velocast.functions.measures import log_label, parse_day_first
 from velocast.operators.clean import keep_largest_per_key
@@ -29,7 +30,7 @@ WEATHER_TYPED_MEASURES = [
 ]
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda x: None if x is None else unicodedata.normalize("NFC", x))
 

@@ -70,9 +70,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def _normalise(df: DataFrame, keep: list[str]) -> DataFrame:
     cols: list[Column] = []
-    for f in df.schema.fields:
-        if f.name not in keep:
-            continue
+    types = {f.name: f for f in df.schema.fields}
+    for name in keep:
+        f = types[name]
         c = F.col(f.name)
         if isinstance(f.dataType, T.TimestampNTZType):
             c = c.cast("timestamp")
