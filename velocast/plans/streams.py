@@ -36,3 +36,22 @@ def stream_weekly_counter_means(spark: SparkSession, tables_dir: str) -> DataFra
     readings.weekly_counter_means_stream(_stream(spark, tables_dir), table, cp).awaitTermination()
     out = readings.read_latest(spark, table, ["counter_id", "week_end"], ["mean_count"])
     return out.select("counter_id", F.col("week_end").cast("date"), "mean_count")
+
+
+# Reference SQL (DuckDB, tables as views under their names): a drained stream
+# equals the batch computation over the whole table.
+STREAM_INGEST_COUNTER_HOURS_SQL = """
+SELECT counter_id, date, max(bike_count) AS bike_count, ln(1 + max(bike_count)) AS log_bike_count
+FROM counter_hours WHERE bike_count >= 0 GROUP BY 1, 2
+"""
+
+STREAM_DAILY_SITE_TOTALS_SQL = """
+SELECT site_id, CAST(date AS DATE) AS day, sum(bike_count) AS total, count(*) AS n_rows
+FROM counter_hours GROUP BY 1, 2
+"""
+
+STREAM_WEEKLY_COUNTER_MEANS_SQL = """
+SELECT counter_id, CAST(date AS DATE) + CAST(7 - isodow(date) AS INTEGER) AS week_end,
+  avg(bike_count) AS mean_count
+FROM counter_hours GROUP BY 1, 2
+"""
