@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
 import pytest
@@ -224,3 +225,15 @@ def test_population_scaler_and_function_stage_roundtrip(spark, tmp_path):
     frame = spark.createDataFrame([(ts("2021-03-07 06:00:00"),)], "date timestamp")
     r = loaded.transform(frame).first()
     assert math.isclose(r.hour_sin, 1.0) and r.month_cos + 0.0 == pytest.approx(0.0, abs=1e-12)
+
+
+def test_csv_round_trip_with_declared_schema(spark, tmp_path):
+    from velocast.sources import tables
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    weather = tables.weather_obs(spark, root)
+    path = str(tmp_path / "weather_csv")
+    tables.write_csv(weather, path)
+    back = tables.read_csv(spark, path, tables.WEATHER_OBS)
+    assert back.columns == weather.columns
+    assert back.exceptAll(weather).count() == 0 and weather.exceptAll(back).count() == 0

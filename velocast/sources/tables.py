@@ -158,3 +158,26 @@ def daily_cases(spark, tables_dir, columns=None, position=False) -> DataFrame:
 
 def case_totals(spark, tables_dir, columns=None, position=False) -> DataFrame:
     return read_table(spark, tables_dir, "case_totals", columns, position)
+
+
+# Zone-less text form of timestamps in CSV files.
+CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Headed CSV; with ``schema`` no inference pass is made. Empty fields are null,
+    zone-less timestamps become session-zone timestamps and NaN becomes null."""
+    use_utc(spark)
+    reader = (spark.read.option("header", True).option("nullValue", "")
+              .option("timestampNTZFormat", CSV_TIME_FORMAT).option("timestampFormat", CSV_TIME_FORMAT))
+    if schema is None:
+        raw = reader.option("inferSchema", True).csv(path)
+    else:
+        raw = reader.schema(schema).csv(path)
+    return _normalise(raw, raw.columns)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Headed CSV, one file per partition, replacing ``path``."""
+    (df.write.mode("overwrite").option("header", True).option("timestampFormat", CSV_TIME_FORMAT)
+     .option("timestampNTZFormat", CSV_TIME_FORMAT).csv(path))
