@@ -101,26 +101,27 @@ def correlation_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair over pairwise-complete rows, with n.
 
     Null when fewer than 2 complete rows or a side is constant there (no
-    division error). One aggregate pass over all pairs.
+    division error). Each row is expanded into one (pair, x, y) row per
+    unordered pair, and one grouped aggregate of centred sums runs per pair.
     """
     cols = list(columns)
-    aggs, structs = [], []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [F.regr_count(y, x).alias(f"n_{i}_{j}"), F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-                     F.regr_syy(y, x).alias(f"syy_{i}_{j}"), F.regr_sxy(y, x).alias(f"sxy_{i}_{j}")]
-    agg = df.agg(*aggs)
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            n, sxx, syy, sxy = (F.col(f"{p}_{lo}_{hi}") for p in ("n", "sxx", "syy", "sxy"))
-            r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                    r.alias("r"), n.cast("long").alias("n")))
-    return _long_rows(agg, structs)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("p"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for k, (a, b) in enumerate(pairs)
+    ])).alias("_r")).select("_r.*")
+    stats = long.groupBy("p").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    named = stats.select(F.element_at(names, (F.col("p") + 1).cast("int")).alias("_ab"), r.alias("r"),
+                         F.col("n").cast("long").alias("n"))
+    forward = named.select(F.col("_ab.a").alias("a"), F.col("_ab.b").alias("b"), "r", "n")
+    backward = named.where(F.col("_ab.a") != F.col("_ab.b")).select(
+        F.col("_ab.b").alias("a"), F.col("_ab.a").alias("b"), "r", "n")
+    return forward.unionByName(backward)
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
@@ -132,7 +133,9 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     """
     vals = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
     st = vals.agg(F.struct(F.min("x").alias("mn"), F.max("x").alias("mx")).alias("s")).scalar()
-    mn, mx = st.getField("mn"), st.getField("mx")
+    # The one-row statistic is attached once as a column, so it is computed once.
+    vals = vals.withColumn("_s", st)
+    mn, mx = F.col("_s.mn"), F.col("_s.mx")
     lo = F.when(mn == mx, mn - 0.5).otherwise(mn)
     hi = F.when(mn == mx, mx + 0.5).otherwise(mx)
     width = (hi - lo) / F.lit(float(bins))
@@ -146,7 +149,7 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     b2 = F.when((F.col("x") >= edge(b1 + 1)) & (b1 < bins - 1), b1 + 1).otherwise(b1)
     counts = vals.groupBy(b2.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     spark = df.sparkSession
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).withColumn("_s", st)
     grid = grid.select("bin", edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi"))
     return (grid.join(counts, "bin", "left")
             .select("bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
@@ -163,16 +166,17 @@ def kernel_density(df: DataFrame, column: str, points: int = 200, extend: float
     counted = vals.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
     st = vals.agg(F.struct(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd"),
                            F.min("v").alias("mn"), F.max("v").alias("mx")).alias("s")).scalar()
-    n, sd, mn, mx = (st.getField(k) for k in ("n", "sd", "mn", "mx"))
+    n, sd, mn, mx = (F.col(f"_s.{k}") for k in ("n", "sd", "mn", "mx"))
     h = sd * F.pow(n.cast("double"), F.lit(-0.2))
     start, stop = mn - F.lit(extend) * h, mx + F.lit(extend) * h
     step = (stop - start) / F.lit(float(points - 1))
     x = F.when(F.col("i") == points - 1, stop).otherwise(start + F.col("i").cast("double") * step)
-    contrib = counted.select("v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    contrib = counted.withColumn("_s", st).select(
+        "v", "w", "_s", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     contrib = contrib.select("i", (F.col("w") * F.exp(-0.5 * F.pow((x - F.col("v")) / h, 2))).alias("k"))
-    dens = contrib.groupBy("i").agg(F.sum("k").alias("_s"))
+    dens = contrib.groupBy("i").agg(F.sum("k").alias("_sum")).withColumn("_s", st)
     norm = F.lit(1.0) / (n.cast("double") * h * F.lit(math.sqrt(2 * math.pi)))
-    return dens.select(F.col("i").cast("int").alias("i"), x.alias("x"), (F.col("_s") * norm).alias("density"))
+    return dens.select(F.col("i").cast("int").alias("i"), x.alias("x"), (F.col("_sum") * norm).alias("density"))
 
 
 def box_stats(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
@@ -216,7 +220,8 @@ def hexbin_counts(df: DataFrame, x: str, y: str, gridsize: int = 30) -> DataFram
         F.col("_x").isNotNull() & F.col("_y").isNotNull())
     st = pts.agg(F.struct(F.min("_x").alias("x0"), F.max("_x").alias("x1"),
                           F.min("_y").alias("y0"), F.max("_y").alias("y1")).alias("s")).scalar()
-    x0, x1, y0, y1 = (st.getField(k) for k in ("x0", "x1", "y0", "y1"))
+    pts = pts.withColumn("_s", st)
+    x0, x1, y0, y1 = (F.col(f"_s.{k}") for k in ("x0", "x1", "y0", "y1"))
     px, py = F.lit(1e-9) * (x1 - x0), F.lit(1e-9) * (y1 - y0)
     xmin, xmax = F.when(x0 == x1, x0 - 0.1).otherwise(x0 - px), F.when(x0 == x1, x1 + 0.1).otherwise(x1 + px)
     ymin, ymax = F.when(y0 == y1, y0 - 0.1).otherwise(y0 - py), F.when(y0 == y1, y1 + 0.1).otherwise(y1 + py)
@@ -228,11 +233,12 @@ def hexbin_counts(df: DataFrame, x: str, y: str, gridsize: int = 30) -> DataFram
     d2 = F.pow(gx - ix2 - 0.5, 2) + 3.0 * F.pow(gy - iy2 - 0.5, 2)
     first = d1 < d2
     cells = pts.select(
+        "_s",
         F.when(first, 1).otherwise(2).alias("lattice"),
         F.when(first, ix1).otherwise(ix2).cast("int").alias("ix"),
         F.when(first, iy1).otherwise(iy2).cast("int").alias("iy"),
     )
-    counts = cells.groupBy("lattice", "ix", "iy").agg(F.count(F.lit(1)).alias("n"))
+    counts = cells.groupBy("lattice", "ix", "iy").agg(F.count(F.lit(1)).alias("n"), F.first("_s").alias("_s"))
     off = F.when(F.col("lattice") == 2, 0.5).otherwise(0.0)
     return counts.select(
         "lattice", "ix", "iy",

@@ -60,7 +60,8 @@ def weekly_trend_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     weeks = weeks.withColumn("x", (F.row_number().over(Window.orderBy("week_end")) - 1).cast("long"))
     fit = weeks.agg(F.struct(F.regr_slope("mean_count", "x").alias("b"),
                              F.regr_intercept("mean_count", "x").alias("a")).alias("s")).scalar()
-    b, a = fit.getField("b"), fit.getField("a")
+    weeks = weeks.withColumn("_fit", fit)
+    b, a = F.col("_fit.b"), F.col("_fit.a")
     return weeks.select("week_end", "x", "mean_count", (a + b * F.col("x")).alias("fitted"),
                         b.alias("slope"), a.alias("intercept"))
 
