@@ -15,6 +15,7 @@ from velocast.functions.measures import inverse_log_label, log_label
 from velocast.functions.measures import rain_intensity as rain_expr
 from velocast.operators import clean, joins, timeseries
 from velocast.plans import alignment
+from velocast.session import materialize
 from velocast.sources import tables
 
 
@@ -164,8 +165,10 @@ def build_feature_table(spark: SparkSession, tables_dir: str, test: bool = False
         readings = tables.counter_hours_test(spark, tables_dir, base)
     else:
         readings = tables.counter_hours(spark, tables_dir, base + ["log_bike_count"])
-    weather = alignment.prepare_weather_hourly(spark, tables_dir)
-    feats = add_features(readings, weather, daily_case_features(spark, tables_dir))
+    # Both inputs are bounded by the calendar (one station, one country), so
+    # each is computed once rather than at every use in the plan.
+    weather = materialize(alignment.prepare_weather_hourly(spark, tables_dir))
+    feats = add_features(readings, weather, materialize(daily_case_features(spark, tables_dir)))
     label = [] if test else ["log_bike_count"]
     return feats.select("counter_id", "date", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES, *label)
 

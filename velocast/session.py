@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIRS: dict[int, str] = {}
 
@@ -58,6 +58,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     work_dir(spark)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a reliable checkpoint under :func:`work_dir`.
+
+    Used for small derived tables (one station's hourly series, a daily
+    calendar) that a plan would otherwise recompute at every use; the lineage
+    is cut, so a lost executor re-reads the checkpoint instead of replaying it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 

@@ -82,8 +82,8 @@ def run_ingest_counter_hours(spark: SparkSession, source: str, out_path: str,
                              quarantine_path: str) -> DataFrame:
     """Validate raw readings at ``source`` and write clean and quarantined tables."""
     tables.use_utc(spark)
-    raw = tables._normalise(tables.read_raw(spark, source, tables.COUNTER_HOURS),
-                            [f.name for f in tables.COUNTER_HOURS.fields])
+    raw = tables.spread_scan(tables._normalise(tables.read_raw(spark, source, tables.COUNTER_HOURS),
+                                               [f.name for f in tables.COUNTER_HOURS.fields]))
     clean, bad = split_counter_hours(raw)
     bad.write.mode("overwrite").parquet(quarantine_path)
     write_counter_hours(clean, out_path)

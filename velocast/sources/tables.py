@@ -63,6 +63,10 @@ SCHEMAS: dict[str, T.StructType] = {
 
 POSITION = "_pos"
 
+# Tables that grow with the data; the rest are bounded (one station, one
+# national series, a fixed set of countries).
+FACT_TABLES = {"counter_hours", "counter_hours_test"}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -124,11 +128,13 @@ def read_table(
     name: str,
     columns: list[str] | None = None,
     position: bool = False,
+    spread: bool = False,
 ) -> DataFrame:
     """Read one of the known tables from ``tables_dir`` with its declared schema.
 
     ``columns`` prunes the scan; ``position`` adds ``_pos``, the row's 0-based
-    position in the stored files (file order).
+    position in the stored files (file order). ``spread`` (for jobs with heavy
+    per-row work before their first exchange) applies :func:`spread_scan`.
     """
     use_utc(spark)
     schema = SCHEMAS[name]
@@ -137,15 +143,31 @@ def read_table(
     if position:
         raw = with_file_position(raw)
         keep = keep + [POSITION]
-    return _normalise(raw, keep)
+    out = _normalise(raw, keep)
+    return spread_scan(out) if spread and name in FACT_TABLES else out
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per task slot.
+
+    A fact table stored as a few large, highly compressed files splits only at
+    row-group boundaries, which can leave a whole scan in one or two tasks.
+    When the scan has fewer partitions than the session's default parallelism
+    the rows are dealt out round-robin; a scan over many files already has
+    enough splits and is returned as it is, with no extra exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
 
 
-def counter_hours(spark, tables_dir, columns=None, position=False) -> DataFrame:
-    return read_table(spark, tables_dir, "counter_hours", columns, position)
+def counter_hours(spark, tables_dir, columns=None, position=False, spread=False) -> DataFrame:
+    return read_table(spark, tables_dir, "counter_hours", columns, position, spread)
 
 
-def counter_hours_test(spark, tables_dir, columns=None, position=False) -> DataFrame:
-    return read_table(spark, tables_dir, "counter_hours_test", columns, position)
+def counter_hours_test(spark, tables_dir, columns=None, position=False, spread=False) -> DataFrame:
+    return read_table(spark, tables_dir, "counter_hours_test", columns, position, spread)
 
 
 def weather_obs(spark, tables_dir, columns=None, position=False) -> DataFrame:
