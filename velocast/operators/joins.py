@@ -17,6 +17,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Most rows a join side may hold to be broadcast to every task after measuring it.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(side: DataFrame, rows: int | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    For sides whose size grows with the data (categories, names): the row
+    count (given, or measured with one aggregate) decides; above the limit the
+    side is returned unmarked and the join shuffles on its keys.
+    """
+    n = side.count() if rows is None else rows
+    return F.broadcast(side) if n <= max_rows else side
+
+
 def join_on_time(
     left: DataFrame,
     right: DataFrame,

@@ -212,3 +212,35 @@ def resample_monthly(
     per_month = df.groupBy(cal.month_end(time_col).alias(out)).agg(*[a.alias(n) for n, a in aggs.items()])
     res = month_grid(df, time_col, out).join(per_month, out, "left")
     return res.fillna(fill) if fill else res
+
+
+
+def label_runs(
+    df: DataFrame,
+    time_col: str,
+    keys: Sequence[str],
+    label: str,
+    value: str,
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Maximal runs of consecutive rows of a series sharing a non-null ``label``.
+
+    Input: at most one row per (keys, time). A run ends at the next row whose
+    label differs (or is null); times with no row do not end it, so a series
+    with missing readings keeps its runs whole. Output per run: keys,
+    ``label``, ``start``, ``end`` (first and last time), ``rows`` and ``peak``
+    (largest ``value``), plus any ``extra`` aggregates by name.
+
+    Gaps and islands: the row number in the series minus the row number among
+    rows of the same label is constant along a run. Both windows are
+    partitioned by the series key, so one exchange serves both and a task
+    holds one series at a time.
+    """
+    in_series = Window.partitionBy(*keys).orderBy(time_col)
+    in_label = Window.partitionBy(*keys, label).orderBy(time_col)
+    tagged = df.withColumn("_island", F.row_number().over(in_series) - F.row_number().over(in_label))
+    return tagged.where(F.col(label).isNotNull()).groupBy(*keys, label, "_island").agg(
+        F.min(time_col).alias("start"), F.max(time_col).alias("end"),
+        F.count(F.lit(1)).alias("rows"), F.max(value).alias("peak"),
+        *[agg.alias(name) for name, agg in (extra or {}).items()],
+    ).drop("_island")

@@ -177,6 +177,20 @@ def holiday_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return res.withColumn("ratio", ratio)
 
 
+def holiday_effect_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and hour of day: mean count on holiday weekdays vs other weekdays, and
+    their ratio; shows whether holidays flatten the commuting peaks."""
+    from velocast.functions.holidays import flag_holidays
+
+    df = tables.counter_hours(spark, tables_dir, ["site_id", "date", "bike_count"])
+    df = flag_holidays(df.where(cal.weekday("date") < 5), "date")
+    res = df.groupBy("site_id", F.hour("date").alias("hour")).agg(
+        F.avg(F.when(F.col("is_holiday") == 1, F.col("bike_count"))).alias("holiday_mean"),
+        F.avg(F.when(F.col("is_holiday") == 0, F.col("bike_count"))).alias("workday_mean"))
+    ratio = F.when(F.col("workday_mean") != 0, F.col("holiday_mean") / F.col("workday_mean"))
+    return res.withColumn("ratio", ratio)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for result checks.
 ROWS_PER_SITE_SQL = "SELECT site_name, count(*) AS n FROM counter_hours WHERE site_name IS NOT NULL GROUP BY 1"
 
