@@ -35,14 +35,17 @@ def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda x: None if x is None else unicodedata.normalize("NFC", x))
 
 
-def normalise_nfc(df: DataFrame, column: str) -> DataFrame:
+def normalise_nfc(df: DataFrame, column: str, names_from: DataFrame | None = None) -> DataFrame:
     """Unicode NFC form of a text column.
 
     Spark has no built-in normaliser, so the Arrow-batched helper runs once per
     distinct value (names are a dimension, far fewer than rows) and the mapping
-    is joined back; the planner broadcasts it when small.
+    is joined back; the planner broadcasts it when small. ``names_from`` is a
+    cheaper frame holding every value of ``column`` in ``df`` (e.g. the input
+    of a de-duplication), so the mapping does not re-run ``df``'s plan.
     """
-    names = df.select(column).distinct().where(F.col(column).isNotNull())
+    source = df if names_from is None else names_from
+    names = source.select(column).distinct().where(F.col(column).isNotNull())
     mapping = names.select(F.col(column).alias("_raw"), _nfc(F.col(column)).alias("_nfc"))
     out = df.join(mapping, df[column] == mapping["_raw"], "left")
     return out.withColumn(column, F.col("_nfc")).drop("_raw", "_nfc")
@@ -62,7 +65,7 @@ def split_counter_hours(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     values = ["bike_count", "counter_name", "site_id", "site_name",
               "counter_installation_date", "latitude", "longitude"]
     best = keep_largest_per_key(good, ["counter_id", "date"], "bike_count", values)
-    best = normalise_nfc(best, "counter_name").withColumn("site_name", F.trim(F.col("site_name")))
+    best = normalise_nfc(best, "counter_name", names_from=good).withColumn("site_name", F.trim(F.col("site_name")))
     best = best.withColumn("log_bike_count", log_label("bike_count"))
     return best.select(*CLEAN_COUNTER_COLUMNS), bad
 
@@ -82,8 +85,8 @@ def run_ingest_counter_hours(spark: SparkSession, source: str, out_path: str,
                              quarantine_path: str) -> DataFrame:
     """Validate raw readings at ``source`` and write clean and quarantined tables."""
     tables.use_utc(spark)
-    raw = tables.spread_scan(tables._normalise(tables.read_raw(spark, source, tables.COUNTER_HOURS),
-                                               [f.name for f in tables.COUNTER_HOURS.fields]))
+    raw = tables._normalise(tables.read_raw(spark, source, tables.COUNTER_HOURS),
+                            [f.name for f in tables.COUNTER_HOURS.fields])
     clean, bad = split_counter_hours(raw)
     bad.write.mode("overwrite").parquet(quarantine_path)
     write_counter_hours(clean, out_path)
