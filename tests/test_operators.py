@@ -237,3 +237,32 @@ def test_csv_round_trip_with_declared_schema(spark, tmp_path):
     back = tables.read_csv(spark, path, tables.WEATHER_OBS)
     assert back.columns == weather.columns
     assert back.exceptAll(weather).count() == 0 and weather.exceptAll(back).count() == 0
+
+
+def test_file_position_spans_files_in_path_order(spark, tmp_path):
+    # Three made-up files of 2, 3 and 1 rows; positions follow file path, then row order.
+    from velocast.sources import tables
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("v", T.LongType())])
+    for name, values in [("b", [20, 21, 22]), ("a", [10, 11]), ("c", [30])]:
+        spark.createDataFrame([(v,) for v in values], schema).coalesce(1).write.parquet(str(tmp_path / name))
+    paths = [str(tmp_path / n) for n in ("a", "b", "c")]
+    raw = spark.read.schema(schema).parquet(*paths)
+    got = sorted((r["_pos"], r["v"]) for r in tables.with_file_position(raw).collect())
+    assert got == [(0, 10), (1, 11), (2, 20), (3, 21), (4, 22), (5, 30)]
+
+
+def test_broadcast_if_small_falls_back_to_shuffle_join(spark):
+    left = spark.range(100).withColumnRenamed("id", "k")
+    right = spark.range(10).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = left.join(joins.broadcast_if_small(right, max_rows=10), "k")
+        plain = left.join(joins.broadcast_if_small(right, max_rows=9), "k")
+        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+        assert plain.count() == hinted.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velocast.operators.joins import broadcast_if_small
 from velocast.session import use_utc
 
 S, L, D, TS = T.StringType(), T.LongType(), T.DoubleType(), T.TimestampNTZType()
@@ -96,15 +97,16 @@ def with_file_position(raw: DataFrame, name: str = POSITION) -> DataFrame:
 
     Position = rows in the files sorted before this one + the row index within
     its file. With one file no shuffle or join is needed; with many, the
-    per-file row counts form a table bounded by the file count, which is
-    broadcast.
+    per-file row counts form a table with one row per file, broadcast unless
+    the file count exceeds the broadcast row limit.
     """
     tagged = raw.select(
         "*",
         F.col("_metadata.row_index").alias("_row_index"),
         F.col("_metadata.file_path").alias("_file_path"),
     )
-    if len(raw.inputFiles()) <= 1:
+    n_files = len(raw.inputFiles())
+    if n_files <= 1:
         return tagged.withColumn(name, F.col("_row_index")).drop("_row_index", "_file_path")
     per_file = tagged.groupBy("_file_path").agg(F.count(F.lit(1)).alias("_n"))
     # The offsets table has one row per file; its window runs over that small table.
@@ -116,7 +118,7 @@ def with_file_position(raw: DataFrame, name: str = POSITION) -> DataFrame:
         .alias("_offset"),
     ).fillna({"_offset": 0})
     return (
-        tagged.join(F.broadcast(offsets), "_file_path")
+        tagged.join(broadcast_if_small(offsets, rows=n_files), "_file_path")
         .withColumn(name, F.col("_offset") + F.col("_row_index"))
         .drop("_row_index", "_file_path", "_offset")
     )
