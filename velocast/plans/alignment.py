@@ -85,7 +85,9 @@ def prepare_weather(raw: DataFrame, measures: Sequence[str] = MODEL_MEASURES,
     every hour from the first to the last report linearly in time (trailing
     hours repeat the last value).
     """
-    kept = [c for c in clean.drop_sparse_columns(raw, threshold).columns if c in set(measures)]
+    # The fill check is per column, so only the wanted measures are profiled.
+    wanted = [c for c in raw.columns if c in set(measures)]
+    kept = clean.drop_sparse_columns(raw.select(*wanted), threshold).columns
     df = raw.select(*keys, "date", *kept)
     df = clean.drop_null_rows(df, ["date", *kept])
     df = df.withColumns({c: clamp_negative(c) for c in RAIN_COLUMNS if c in kept})
