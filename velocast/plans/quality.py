@@ -72,3 +72,33 @@ def counter_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     readings = tables.counter_hours(spark, tables_dir, ["counter_id", "date", "bike_count"])
     return anomalies(hourly_counts(readings))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for result checks.
+COUNTER_ANOMALIES_SQL = """
+WITH counts AS (
+    SELECT counter_id, date, max(bike_count) AS bike_count FROM counter_hours
+    WHERE counter_id IS NOT NULL AND date IS NOT NULL AND bike_count IS NOT NULL AND NOT isnan(bike_count)
+    GROUP BY counter_id, date
+), fences AS (
+    SELECT counter_id, hour(date) AS hour, quantile_cont(bike_count, 0.25) AS q1,
+           quantile_cont(bike_count, 0.75) AS q3
+    FROM counts GROUP BY counter_id, hour(date)
+), flagged AS (
+    SELECT c.counter_id, c.date, c.bike_count,
+           CASE WHEN c.bike_count = 0 THEN 'zero_run'
+                WHEN f.q3 > f.q1 AND c.bike_count > f.q3 + 3.0 * (f.q3 - f.q1) THEN 'spike' END AS kind,
+           CASE WHEN f.q3 > f.q1 AND c.bike_count > f.q3 + 3.0 * (f.q3 - f.q1)
+                THEN f.q3 + 3.0 * (f.q3 - f.q1) END AS crossed
+    FROM counts c JOIN fences f ON c.counter_id = f.counter_id AND hour(c.date) = f.hour
+), islands AS (
+    SELECT *, row_number() OVER (PARTITION BY counter_id ORDER BY date)
+              - row_number() OVER (PARTITION BY counter_id, kind ORDER BY date) AS island
+    FROM flagged
+)
+SELECT counter_id, kind, min(date) AS start, max(date) AS "end", count(*) AS hours,
+       max(bike_count) AS peak, min(crossed) AS fence
+FROM islands WHERE kind IS NOT NULL
+GROUP BY counter_id, kind, island
+HAVING kind = 'spike' OR count(*) >= 24
+"""
