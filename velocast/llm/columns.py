@@ -13,6 +13,8 @@ ARROW = {"boolean": pa.bool_(), "int": pa.int32(), "bigint": pa.int64(), "double
          "string": pa.string(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()),
          "array<bigint>": pa.list_(pa.int64())}
 
+ROWS = 1000  # rows whose results are held at a time
+
 
 def text_columns(df: DataFrame, keys: Sequence[str], text: str, fields: dict[str, str],
                  start: Callable[[], Callable[[str], Sequence]]) -> DataFrame:
@@ -29,9 +31,9 @@ def text_columns(df: DataFrame, keys: Sequence[str], text: str, fields: dict[str
 
     def run(batches):
         of_text = start()
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             rows = [of_text(x.as_py() or "") for x in batch.column(len(keys))]
-            made = [pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [()] * len(types), types)]
+            made = [pa.array(list(c), t) for c, t in zip(zip(*rows), types)]
             yield pa.RecordBatch.from_arrays(batch.columns[:len(keys)] + made, names=[*keys, *fields])
 
     return wanted.mapInArrow(run, schema)

@@ -132,7 +132,8 @@ def fit(texts: list[str], labels: list[int]) -> QualityModel:
     held = np.arange(len(y)) % 5 == 4
     if min((y[~held] == v).sum() for v in (0, 1)) < 2:
         return QualityModel(prior)
-    tokens = [tokenize(t) for t in texts]
+    one: dict[str, str] = {}  # equal tokens share one string, which keeps the examples small
+    tokens = [[one.setdefault(w, w) for w in tokenize(t)] for t in texts]
     vocabulary, vectors = word_vectors([t for t, h in zip(tokens, held) if not h])
     model = QualityModel(prior, vocabulary, vectors)
     x = np.stack([model.pool(t) for t in tokens])

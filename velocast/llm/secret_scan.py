@@ -36,8 +36,9 @@ ENCODINGS = (
     ("base62", re.compile(r"[A-Za-z0-9]+"), 62),
     ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 64),
 )
-# Ordinary strings: the summed squares of their character shares, their share of neighbours that change
-# class (upper case, lower case, digit, other), and the spread of their neighbour correlation.
+JOINT, CAPITAL = re.compile(r"[-_/+=]+"), re.compile(r"[A-Z](?=[a-z]{2})")
+# Ordinary strings: the share of equal pairs among their characters, and the share of neighbours that
+# change class (upper case, lower case, digit).
 TEXT_REPEATS, TEXT_CHANGES = 0.068, 0.12
 STEPS = 40  # p-values are counted in steps of half a power of ten
 
@@ -50,24 +51,29 @@ def upper_tail(z: float) -> float:
 def ordinary_probability(text: str) -> tuple[str, float]:
     """The inferred encoding, and how likely ordinary text is to look as random as ``text``."""
     name, _, size = next(e for e in ENCODINGS if e[1].fullmatch(text))
-    n = len(text)
-    codes = np.frombuffer(text.encode("ascii"), dtype=np.uint8).astype(float)
+    # Ordinary text joins words by signs and starts them with capitals; neither counts as disorder.
+    core = CAPITAL.sub(lambda m: m.group().lower(), JOINT.sub("", text))
+    n = len(core)
+    if n < 12:
+        return name, 1.0
+    codes = np.frombuffer(core.encode("ascii"), dtype=np.uint8).astype(float)
     counts = np.unique(codes, return_counts=True)[1]
-    # Chi-squared against a uniform alphabet is size * sum(counts^2) / n - n. Ordinary text repeats its
-    # letters, which moves the statistic up; the p-value is the lower tail under ordinary repeats.
-    repeats = float((counts * (counts - 1)).sum()) / (n * (n - 1))
+    # Chi-squared against a uniform alphabet is size * sum(counts^2) / n - n, so it rises with the share
+    # of equal pairs. Ordinary text has many; the p-value is the lower tail below its usual share.
+    pairs = n * (n - 1)
     usual = max(TEXT_REPEATS, 1.6 / size)
-    chi = upper_tail((usual - repeats) / math.sqrt(2 * usual / (n * (n - 1)) + 4 * 0.003 / n))
-    kind = np.select([codes >= 97, (codes >= 65) & (codes <= 90), (codes >= 48) & (codes <= 57)], [0, 1, 2], 3)
+    repeats = float((counts * (counts - 1)).sum()) / pairs
+    chi = upper_tail((usual - repeats) / math.sqrt(2 * usual / pairs + 0.012 / n))
+    kind = np.select([codes >= 97, codes >= 65], [0, 1], 2)
     changes = int((kind[1:] != kind[:-1]).sum())
-    mean, sd = TEXT_CHANGES * (n - 1), math.sqrt(TEXT_CHANGES * (1 - TEXT_CHANGES) * (n - 1))
-    runs = upper_tail((changes - 0.5 - mean) / sd)
-    # Words hold their case and class, so neighbours correlate; independent characters do not.
-    spread = codes - codes.mean()
-    serial = float((spread[1:] * spread[:-1]).sum() / max((spread ** 2).sum(), 1e-9))
+    mean, spread = TEXT_CHANGES * (n - 1), math.sqrt(TEXT_CHANGES * (1 - TEXT_CHANGES) * (n - 1))
+    runs = upper_tail((changes - 0.5 - mean) / spread)
+    # Words keep to one kind of character, so neighbours correlate; independent characters do not.
+    off = codes - codes.mean()
+    serial = float((off[1:] * off[:-1]).sum() / max((off ** 2).sum(), 1e-9))
     correlated = upper_tail((0.5 - abs(serial)) * math.sqrt(n) / 1.5)
-    statistic = -2 * sum(math.log(max(p, 1e-12)) for p in (chi, runs, correlated))
-    half = statistic / 2  # Fisher's method: chi-squared with six degrees of freedom
+    # Fisher's method: chi-squared with six degrees of freedom.
+    half = -sum(math.log(max(p, 1e-12)) for p in (chi, runs, correlated))
     return name, max(math.exp(-half) * (1 + half + half * half / 2), 1e-20)
 
 
@@ -151,17 +157,17 @@ def redact(df: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "
 
     Rows, columns and texts without a secret stay as they are, null texts included.
     """
-    found = find_secrets(df, key, text).where(F.size("secrets") > 0).withColumnRenamed(key, "__key")
+    found = find_secrets(df, key, text).where(F.size("secrets") > 0).toDF("__key", "__secrets")
     # Overlapping spans are cut out once: each removes only what lies behind the furthest end so far.
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     whole = F.col(f"`{text}`")
 
     def cut(done, s):
         gap = F.substring(whole, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        fresh = F.when((s["start"] >= done["at"]), F.concat(gap, F.lit(mark))).otherwise(F.lit(""))
+        fresh = F.when(s["start"] >= done["at"], F.concat(gap, F.lit(mark))).otherwise(F.lit(""))
         return F.struct(F.concat(done["out"], fresh).alias("out"), F.greatest(done["at"], s["end"]).alias("at"))
 
-    clean = F.aggregate("secrets", start, cut, lambda d: F.concat(d["out"], F.substring(whole, d["at"] + 1, F.length(whole))))
+    clean = F.aggregate("__secrets", start, cut, lambda d: F.concat(d["out"], F.substring(whole, d["at"] + 1, F.length(whole))))
     joined = df.join(found, F.col(f"`{key}`") == F.col("__key"), "left")
-    return joined.select(*[F.when(F.col("secrets").isNotNull(), clean).otherwise(whole).alias(text) if c == text
+    return joined.select(*[F.when(F.col("__secrets").isNotNull(), clean).otherwise(whole).alias(text) if c == text
                            else F.col(f"`{c}`") for c in df.columns])
