@@ -102,16 +102,15 @@ def prediction(features: Sequence[str], intercept: float, w: np.ndarray):
 
 
 def ridge_estimator(features_col: str, label: str, alpha: float, n_rows: int, label_std_pop: float,
-                    prediction_col: str = "prediction", max_features_normal: int = 4096,
-                    n_features: int = 0) -> LinearRegression:
+                    prediction_col: str = "prediction", solver: str = "l-bfgs") -> LinearRegression:
     """MLlib linear regression minimising ``SSE + alpha |w|^2`` with a free intercept.
 
     MLlib minimises ``SSE / (2n) + regParam / 2 * |w|^2`` after scaling the label
-    by its population std, hence ``regParam = alpha * std(y) / n``. The normal
-    solver is exact and handles up to 4096 features; beyond that L-BFGS.
+    by its population std, hence ``regParam = alpha * std(y) / n``. The iterative
+    solver keeps vectors of the features' width; ``normal`` builds a square
+    matrix and is for a few features only.
     """
     reg = alpha * label_std_pop / max(n_rows, 1)
-    solver = "normal" if n_features <= max_features_normal else "l-bfgs"
     return LinearRegression(featuresCol=features_col, labelCol=label, predictionCol=prediction_col,
                             regParam=reg, elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, solver=solver, maxIter=200, tol=1e-10)
+                            fitIntercept=True, solver=solver, maxIter=1000, tol=1e-12)

@@ -2,9 +2,12 @@
 
 Presets mirror three boosting styles:
 
-* depth-limited trees with one-hot categories,
+* depth-limited trees,
 * leaf-limited trees (leaf budget mapped to a depth, minimum rows per leaf),
-* trees that split on categories directly (indexed nominal features).
+* trees for which the names' smoothing is stronger and bins are finer.
+
+Counter and site names enter as smoothed mean labels of the training rows, so
+a model's width does not depend on the number of counters.
 
 MLlib's squared loss fits each new tree to twice the residual, so a learning
 rate ``lr`` of other boosting libraries corresponds to ``stepSize = lr / 2``.
@@ -17,11 +20,9 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
-from velocast.models.encoding import one_hot_stages
-
 LABEL = "log_bike_count"
 
 
@@ -51,25 +52,20 @@ def _imputed(numeric: Sequence[str]) -> tuple[list, list[str]]:
     return [Imputer(inputCols=list(numeric), outputCols=out, strategy="mean")], out
 
 
-def one_hot_tree_pipeline(numeric: Sequence[str], categorical: Sequence[str], model: GBTRegressor) -> Pipeline:
-    """Impute numbers, one-hot categories, assemble, boost."""
-    imp, num_out = _imputed(numeric)
-    stages = imp + one_hot_stages(categorical)
-    stages.append(VectorAssembler(inputCols=num_out + [f"{c}_oh" for c in categorical], outputCol="features"))
-    stages.append(model)
-    return Pipeline(stages=stages)
-
-
-def categorical_tree_pipeline(numeric: Sequence[str], categorical: Sequence[str], model: GBTRegressor) -> Pipeline:
-    """Impute numbers; index categories as nominal features the trees split on directly.
+def tree_pipeline(numeric: Sequence[str], names: Sequence[str], model: GBTRegressor, smoothing: float = 20.0) -> Pipeline:
+    """Impute numbers, turn names into smoothed mean labels, assemble, boost.
 
-    ``maxBins`` must cover the largest category count; unseen categories at
-    scoring time go to an extra index.
+    Names are indexed and averaged on the rows that the pipeline is fitted on,
+    hence within each fold; a name unseen there gets the overall mean.
     """
     imp, num_out = _imputed(numeric)
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
-    asm = VectorAssembler(inputCols=num_out + [f"{c}_idx" for c in categorical], outputCol="features")
-    return Pipeline(stages=imp + idx + [asm, model])
+    index = StringIndexer(inputCols=list(names), outputCols=[f"{c}_idx" for c in names], handleInvalid="keep")
+    means = TargetEncoder(inputCols=index.getOutputCols(), outputCols=[f"{c}_mean" for c in names], labelCol=model.getLabelCol(),
+                          targetType="continuous", smoothing=smoothing, handleInvalid="keep")
+    # The encoder marks its output as a category; a computed column is a number to the trees.
+    plain = SQLTransformer(statement="SELECT *, " + ", ".join(f"{c}_mean + 0D AS {c}_level" for c in names) + " FROM __THIS__")
+    asm = VectorAssembler(inputCols=num_out + [f"{c}_level" for c in names], outputCol="features")
+    return Pipeline(stages=imp + [index, means, plain, asm, model])
 
 
 def vector_slot_names(df, column: str = "features") -> list[str]:

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.operators.ordering import assign_row_ids
-from velocast.session import fresh_path
+from velocast.session import fresh_path, new_version, table_dir
 from velocast.sources import ingest, sinks, tables
 
 
 def ingest_counter_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean readings table: one row per counter and hour (see :mod:`velocast.sources.ingest`)."""
-    out, bad = fresh_path(spark, "counter_hours_clean"), fresh_path(spark, "counter_hours_quarantine")
-    return ingest.run_ingest_counter_hours(
-        spark, tables.table_path(tables_dir, "counter_hours"), out, bad)
+    """Clean readings table: one row per counter and hour (see :mod:`velocast.sources.ingest`).
+
+    Each run adds a version to the table's folder; ``session.current_version`` names the newest complete one.
+    """
+    source = tables.table_path(tables_dir, "counter_hours")
+    out, bad = (new_version(table_dir(spark, n, source)) for n in ("counter_hours_clean", "counter_hours_quarantine"))
+    return ingest.run_ingest_counter_hours(spark, source, out, bad)
 
 
 def ingest_weather_observations(spark: SparkSession, tables_dir: str) -> DataFrame:

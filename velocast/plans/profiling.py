@@ -164,31 +164,26 @@ def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.groupBy(F.hour("date").cast("int").alias("hour")).agg(F.avg("log_bike_count").alias("mean_log"))
 
 
-def holiday_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per site: mean hourly count on holiday weekdays vs other weekdays, and their ratio."""
+def _holiday_means(readings: DataFrame, keys: list) -> DataFrame:
+    """Mean count on holiday weekdays and on other weekdays per key, null when there are none, and their ratio."""
     from velocast.functions.holidays import flag_holidays
 
-    df = tables.counter_hours(spark, tables_dir, ["site_id", "date", "bike_count"])
-    df = flag_holidays(df.where(cal.weekday("date") < 5), "date")
-    res = df.groupBy("site_id").agg(
-        F.avg(F.when(F.col("is_holiday") == 1, F.col("bike_count"))).alias("holiday_mean"),
-        F.avg(F.when(F.col("is_holiday") == 0, F.col("bike_count"))).alias("workday_mean"))
-    ratio = F.when(F.col("workday_mean") != 0, F.col("holiday_mean") / F.col("workday_mean"))
-    return res.withColumn("ratio", ratio)
+    weekday = cal.weekday("date") < 5
+    mean_of = lambda flag: F.avg(F.when(weekday & (F.col("is_holiday") == flag), F.col("bike_count")))
+    res = flag_holidays(readings, "date").groupBy(*keys).agg(mean_of(1).alias("holiday_mean"), mean_of(0).alias("workday_mean"))
+    return res.withColumn("ratio", F.when(F.col("workday_mean") != 0, F.col("holiday_mean") / F.col("workday_mean")))
+
+
+def holiday_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: mean hourly count on holiday weekdays vs other weekdays, and their ratio."""
+    return _holiday_means(tables.counter_hours(spark, tables_dir, ["site_id", "date", "bike_count"]), ["site_id"])
 
 
 def holiday_effect_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and hour of day: mean count on holiday weekdays vs other weekdays, and
     their ratio; shows whether holidays flatten the commuting peaks."""
-    from velocast.functions.holidays import flag_holidays
-
-    df = tables.counter_hours(spark, tables_dir, ["site_id", "date", "bike_count"])
-    df = flag_holidays(df.where(cal.weekday("date") < 5), "date")
-    res = df.groupBy("site_id", F.hour("date").alias("hour")).agg(
-        F.avg(F.when(F.col("is_holiday") == 1, F.col("bike_count"))).alias("holiday_mean"),
-        F.avg(F.when(F.col("is_holiday") == 0, F.col("bike_count"))).alias("workday_mean"))
-    ratio = F.when(F.col("workday_mean") != 0, F.col("holiday_mean") / F.col("workday_mean"))
-    return res.withColumn("ratio", ratio)
+    readings = tables.counter_hours(spark, tables_dir, ["site_id", "date", "bike_count"])
+    return _holiday_means(readings, ["site_id", F.hour("date").alias("hour")])
 
 
 # Reference SQL (DuckDB, tables as views under their names) for result checks.

@@ -1,8 +1,8 @@
 """Streaming jobs run over the readings file of a tables folder until caught up.
 
-Each call uses fresh table and checkpoint folders below the shared work
-folder, drains the available input (``availableNow``) and returns the written
-result as a batch DataFrame.
+Each job keeps its table and its progress in folders below the shared work
+folder that depend on the source only. A call takes in what has arrived since
+the last one (``availableNow``) and returns the table as a batch DataFrame.
 """
 
 from __future__ import annotations
@@ -10,30 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.session import fresh_path
+from velocast.session import table_dir
+from velocast.sources import ingest, tables
 from velocast.streaming import readings
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings.reading_stream(spark, tables_dir, "counter_hours.parquet")
+    return readings.reading_stream(spark, tables.table_path(tables_dir, "counter_hours"))
+
+
+def _folders(spark: SparkSession, tables_dir: str, name: str, *parts: str) -> list[str]:
+    base = table_dir(spark, f"stream_{name}", tables.table_path(tables_dir, "counter_hours"))
+    return [f"{base}/{p}" for p in parts]
 
 
 def stream_ingest_counter_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table, bad, cp = (fresh_path(spark, n) for n in ("stream_clean", "stream_quarantine", "stream_cp"))
-    readings.start_ingest(_stream(spark, tables_dir), table, bad, cp).awaitTermination()
-    return readings.read_ingested(spark, table).select(
-        "counter_id", "date", "bike_count", "log_bike_count")
+    table, bad, progress = _folders(spark, tables_dir, "readings", "table", "quarantine", "progress")
+    readings.start_ingest(_stream(spark, tables_dir), table, bad, progress).awaitTermination()
+    return ingest.read_clean_counter_hours(spark, table).select("counter_id", "date", "bike_count", "log_bike_count")
 
 
 def stream_daily_site_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table, cp = fresh_path(spark, "stream_site_days"), fresh_path(spark, "stream_site_days_cp")
-    readings.daily_site_totals_stream(_stream(spark, tables_dir), table, cp).awaitTermination()
+    table, progress = _folders(spark, tables_dir, "site_days", "table", "progress")
+    readings.daily_site_totals_stream(_stream(spark, tables_dir), table, progress).awaitTermination()
     return readings.read_latest(spark, table, ["site_id", "day"], ["total", "n_rows"])
 
 
 def stream_weekly_counter_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table, cp = fresh_path(spark, "stream_counter_weeks"), fresh_path(spark, "stream_counter_weeks_cp")
-    readings.weekly_counter_means_stream(_stream(spark, tables_dir), table, cp).awaitTermination()
+    table, progress = _folders(spark, tables_dir, "counter_weeks", "table", "progress")
+    readings.weekly_counter_means_stream(_stream(spark, tables_dir), table, progress).awaitTermination()
     out = readings.read_latest(spark, table, ["counter_id", "week_end"], ["mean_count"])
     return out.select("counter_id", F.col("week_end").cast("date"), "mean_count")
 

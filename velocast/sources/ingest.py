@@ -23,12 +23,18 @@ CLEAN_COUNTER_COLUMNS = [
     "log_bike_count", "counter_installation_date", "latitude", "longitude",
 ]
 
+CLEAN_COUNTER_SCHEMA = """counter_id string, counter_name string, site_id bigint, site_name string, date timestamp,
+bike_count double, log_bike_count double, counter_installation_date timestamp, latitude double, longitude double,
+month string"""
+
 # Measures kept by the typed weather table, in output order.
 WEATHER_TYPED_MEASURES = [
     "t", "td", "u", "ff", "raf10", "rafper", "pres", "pmer", "vv", "ww", "etat_sol",
     "rr1", "rr3", "rr6", "rr12",
 ]
 
+EDGE_SPACE = r"(?U)^\s+|\s+$"  # all white space of Unicode, line ends and no-break spaces included
+
 
 @F.pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
@@ -65,20 +71,25 @@ def split_counter_hours(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     values = ["bike_count", "counter_name", "site_id", "site_name",
               "counter_installation_date", "latitude", "longitude"]
     best = keep_largest_per_key(good, ["counter_id", "date"], "bike_count", values)
-    best = normalise_nfc(best, "counter_name", names_from=good).withColumn("site_name", F.trim(F.col("site_name")))
+    best = normalise_nfc(best, "counter_name", names_from=good).withColumn(
+        "site_name", F.regexp_replace("site_name", EDGE_SPACE, ""))
     best = best.withColumn("log_bike_count", log_label("bike_count"))
     return best.select(*CLEAN_COUNTER_COLUMNS), bad
 
 
 def write_counter_hours(clean: DataFrame, out_path: str) -> None:
-    """Write the clean readings partitioned by month of ``date`` (``yyyy-MM``)."""
+    """Write the clean readings partitioned by month of ``date`` (``yyyy-MM``).
+
+    Rows are gathered by month first, so a month gets a few files of even size rather than one per task.
+    """
     (clean.withColumn("month", F.date_format("date", "yyyy-MM"))
-     .sortWithinPartitions("month")
+     .hint("rebalance", "month")
      .write.mode("overwrite").partitionBy("month").parquet(out_path))
 
 
 def read_clean_counter_hours(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CLEAN_COUNTER_COLUMNS)
+    """The written readings; the declared schema also reads a table without any row."""
+    return spark.read.schema(CLEAN_COUNTER_SCHEMA).parquet(path).select(*CLEAN_COUNTER_COLUMNS)
 
 
 def run_ingest_counter_hours(spark: SparkSession, source: str, out_path: str,

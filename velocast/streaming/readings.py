@@ -5,11 +5,11 @@ re-sent ones included. Each job runs ``readStream`` -> transformations ->
 ``foreachBatch`` and keeps its progress in a checkpoint folder, so a stopped
 job resumes from the last committed micro-batch.
 
-Written tables are merge-on-read: every micro-batch overwrites its own
-``batch=<id>`` folder (a replayed batch replaces, never doubles, its output)
-and readers reduce the folders per key. For the clean readings the reduction
-is "largest count wins", which is order-free, so late and corrected rows fold
-in whatever their arrival order.
+The clean readings are one table with a row per counter and hour. A batch
+merges with the months that it touches: the merged months are first written
+aside, then swapped in, so a batch that was stopped half-way is repeated
+without loss or doubles. Running aggregates are merge-on-read: every batch
+overwrites its own ``batch=<id>`` folder and readers take the latest per key.
 """
 
 from __future__ import annotations
@@ -20,15 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velocast.functions import calendar as cal
 from velocast.operators.clean import keep_largest_per_key
+from velocast.session import exists, is_complete
 from velocast.sources import ingest, tables
 
 
-def reading_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
-                   max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of raw readings from Parquet files appearing in ``landing_dir``."""
+def reading_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Stream of raw readings from Parquet files appearing in ``landing_dir`` (or from that one file)."""
     tables.use_utc(spark)
     raw = (spark.readStream.schema(tables.COUNTER_HOURS)
-           .option("pathGlobFilter", file_glob)
            .option("maxFilesPerTrigger", max_files_per_trigger)
            .parquet(landing_dir))
     return tables._normalise(raw, [f.name for f in tables.COUNTER_HOURS.fields])
@@ -40,26 +39,34 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
     return writer.start()
 
 
+def merge_batch(batch: DataFrame, batch_id: int, table_path: str, staging_path: str) -> None:
+    """Fold clean readings into the months of the table that they belong to; the largest count of a key wins."""
+    spark, staged = batch.sparkSession, f"{staging_path}/batch={batch_id}"
+    if not is_complete(spark, staged):
+        months = [r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+        merged = batch
+        if exists(spark, table_path):
+            old = spark.read.schema(ingest.CLEAN_COUNTER_SCHEMA).parquet(table_path).where(F.col("month").isin(months))
+            merged = batch.unionByName(old.select(batch.columns))
+        values = [c for c in ingest.CLEAN_COUNTER_COLUMNS if c not in ("counter_id", "date")]
+        best = keep_largest_per_key(merged, ["counter_id", "date"], "bike_count", values)
+        ingest.write_counter_hours(best.select(*ingest.CLEAN_COUNTER_COLUMNS), staged)
+    ready = spark.read.schema(ingest.CLEAN_COUNTER_SCHEMA).parquet(staged)
+    ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path)
+
+
 def start_ingest(stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Upsert arriving readings into the clean table (one row per counter and hour)."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         clean, bad = ingest.split_counter_hours(batch)
-        ingest.write_counter_hours(clean, f"{table_path}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        merge_batch(clean, batch_id, table_path, f"{checkpoint}-staging")
 
     return _run(stream, upsert, checkpoint, available_now)
 
 
-def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current clean readings: per (counter_id, date) the largest count over all batches."""
-    parts = spark.read.parquet(table_path)
-    values = [c for c in ingest.CLEAN_COUNTER_COLUMNS if c not in ("counter_id", "date")]
-    best = keep_largest_per_key(parts, ["counter_id", "date"], "bike_count", values)
-    return best.select(*ingest.CLEAN_COUNTER_COLUMNS)
-
-
 def start_running_aggregate(stream: DataFrame, keys: list, aggs: list, table_path: str,
                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running aggregate per key (update mode); each batch writes the keys it changed.
