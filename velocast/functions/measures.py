@@ -54,6 +54,28 @@ def parse_day_first(text: str | Column) -> Column:
     return F.try_to_date(_c(text), "d/M/yyyy")
 
 
+# Forms of a reading time, each as (pattern, groups of year, month, day, hour, minute, second).
+_TIME_FORMS = [
+    (r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
+    (r"^(\d{4})/(\d{2})/(\d{2})$", (1, 2, 3)),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 2, 1)),
+]
+
+
+def parse_reading_time(text: str | Column) -> Column:
+    """Time from ``2021-03-01 16:00:00``, ``2021-03-01T16:00:00``, ``2021/03/01`` or day-first ``1/3/2021``.
+
+    Null stays null. Any other text, or a day that does not exist, stops the job with that text.
+    """
+    t = _c(text)
+    found = F.lit(None).cast("timestamp")
+    for pattern, groups in _TIME_FORMS:
+        part = [F.regexp_extract(t, pattern, g).try_cast("int") for g in groups] + [F.lit(0)] * (6 - len(groups))
+        found = F.when(t.rlike(pattern), F.try_make_timestamp(*part)).otherwise(found)
+    unreadable = F.raise_error(F.concat(F.lit("unreadable reading time: "), t)).cast("timestamp")
+    return F.when(t.isNull() | found.isNotNull(), found).otherwise(unreadable)
+
+
 _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,6 +188,66 @@ def holiday_effect_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _holiday_means(readings, ["site_id", F.hour("date").alias("hour")])
 
 
+NUMERIC_COLUMNS = ["site_id", "bike_count", "latitude", "longitude", "log_bike_count"]
+
+
+def _column_bounds(df: DataFrame, columns: list[str]) -> dict[str, tuple]:
+    """(count, min, max, sample std) of each column's non-null values, in one pass; columns without any are left out."""
+    row = df.agg(*[F.struct(F.count(c), F.min(c), F.max(c), F.stddev_samp(c)).alias(c) for c in columns]).first()
+    return {c: tuple(row[c]) for c in columns if row[c][0]}
+
+
+def _bins(df: DataFrame, edges: dict[str, tuple[float, float]], bins: int) -> DataFrame:
+    """Number of values per (``column``, ``bin``) of equal widths between a column's edges; empty bins stay."""
+    place = lambda c, a, b: F.struct(F.lit(c).alias("column"), F.least(F.floor(bins * (F.col(c) - a) / (b - a)), F.lit(bins - 1)).cast("int").alias("bin"))
+    long = df.select(F.explode(F.array(*[F.when(F.col(c).isNotNull(), place(c, a, b)) for c, (a, b) in edges.items()])).alias("v")).where("v is not null").select("v.*")
+    grid = df.sparkSession.createDataFrame([(c, i) for c in edges for i in range(bins)], "column string, bin int")
+    return grid.join(long.groupBy("column", "bin").agg(F.count("*").alias("n")), ["column", "bin"], "left").na.fill(0, ["n"])
+
+
+def numeric_histograms(spark: SparkSession, tables_dir: str, bins: int = 20) -> DataFrame:
+    """Equal-width histograms of all numeric columns of the readings; a constant column gets half a unit on each side."""
+    df = tables.counter_hours(spark, tables_dir, NUMERIC_COLUMNS)
+    edges = {c: (float(lo), float(hi)) if lo != hi else (lo - 0.5, hi + 0.5) for c, (_, lo, hi, _) in _column_bounds(df, NUMERIC_COLUMNS).items()}
+    if not edges:
+        return spark.createDataFrame([], "column string, bin int, lo double, hi double, n bigint")
+    bounds = F.create_map(*[x for c, (a, b) in edges.items() for x in (F.lit(c), F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")))])
+    edge = lambda i: F.when(i == bins, F.col("s.b")).otherwise(F.col("s.a") + i * (F.col("s.b") - F.col("s.a")) / bins)
+    return _bins(df, edges, bins).withColumn("s", bounds[F.col("column")]).select(
+        "column", "bin", edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi"), "n")
+
+
+def count_distribution(spark: SparkSession, tables_dir: str, bars: int = 50, points: int = 200) -> DataFrame:
+    """Histogram bars of counts and log counts, each with a Gaussian density curve on the bars' scale."""
+    measures = ["bike_count", "log_bike_count"]
+    df = tables.counter_hours(spark, tables_dir, measures)
+    known = {c: s for c, s in _column_bounds(df, measures).items() if s[1] != s[2]}
+    out = spark.createDataFrame([], "measure string, kind string, i int, x double, y double")
+    if not known:
+        return out
+    for c, (n, lo, hi, sd) in known.items():
+        width, h = (hi - lo) / bars, sd * n ** -0.2
+        bar = _bins(df, {c: (lo, hi)}, bars).select(F.col("column").alias("measure"), F.lit("bar").alias("kind"), F.col("bin").alias("i"),
+                                                    (lo + F.col("bin") * width).alias("x"), F.col("n").cast("double").alias("y"))
+        # Equal values are counted first, so the work is distinct values times points.
+        values = df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("v")).agg(F.count("*").alias("w"))
+        x = F.when(F.col("i") == points - 1, hi).otherwise(lo + F.col("i") * (hi - lo) / (points - 1))
+        curve = values.select("v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")).groupBy("i").agg(
+            F.sum(F.col("w") * F.exp(-F.pow((x - F.col("v")) / h, 2) / 2)).alias("k"))
+        y = F.col("k") * width / (h * math.sqrt(2 * math.pi))
+        out = out.union(bar).union(curve.select(F.lit(c), F.lit("curve"), "i", x, F.when(y >= 1e-9, y).otherwise(0.0)))
+    return out
+
+
+def describe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of every numeric and time column of the readings; times as seconds since 1970, without a deviation."""
+    times = ["date", "counter_installation_date"]
+    df = tables.counter_hours(spark, tables_dir, [*NUMERIC_COLUMNS, *times])
+    stats = profile.describe_numeric(df, [*NUMERIC_COLUMNS, *times])
+    every = spark.createDataFrame([(c,) for c in [*NUMERIC_COLUMNS, *times]], "column string")  # also of an empty table
+    return every.join(stats, "column", "left").na.fill(0, ["count"]).withColumn("std", F.when(~F.col("column").isin(times), F.col("std")))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for result checks.
 ROWS_PER_SITE_SQL = "SELECT site_name, count(*) AS n FROM counter_hours WHERE site_name IS NOT NULL GROUP BY 1"
 
@@ -270,3 +332,25 @@ SELECT counter_id, min(date) AS first, max(date) AS last, count(*) AS hours,
   sum(z)::BIGINT AS zero_hours, sum(nulls)::BIGINT AS null_rows
 FROM h GROUP BY counter_id
 """
+
+NUMERIC_HISTOGRAMS_SQL = "\nUNION ALL ".join(f"""SELECT '{c}' AS "column", b.i::INT AS bin, a + b.i * (z - a) / 20 AS lo, a + (b.i + 1) * (z - a) / 20 AS hi,
+  (SELECT count(*) FROM counter_hours WHERE {c} IS NOT NULL AND least(floor(20 * ({c} - a) / (z - a)), 19) = b.i) AS n
+FROM (SELECT CASE WHEN min({c}) = max({c}) THEN min({c}) - 0.5 ELSE min({c})::DOUBLE END AS a,
+             CASE WHEN min({c}) = max({c}) THEN max({c}) + 0.5 ELSE max({c})::DOUBLE END AS z FROM counter_hours), range(20) b(i)"""
+                                            for c in NUMERIC_COLUMNS)
+
+DESCRIBE_READINGS_SQL = "\nUNION ALL ".join(f"""SELECT '{c}' AS "column", count(v) AS count, avg(v) AS mean, {'NULL' if 'date' in c else 'stddev_samp(v)'} AS std,
+  min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM (SELECT {f'epoch({c})' if 'date' in c else f'{c}::DOUBLE'} AS v FROM counter_hours)"""
+                                           for c in [*NUMERIC_COLUMNS, "date", "counter_installation_date"])
+
+COUNT_DISTRIBUTION_SQL = "\nUNION ALL ".join(f"""SELECT * FROM (
+WITH s AS (SELECT min({c}) AS lo, max({c}) AS hi, (max({c}) - min({c})) / 50 AS w, stddev_samp({c}) * count({c}) ** -0.2 AS h FROM counter_hours),
+v AS (SELECT {c} AS v, count(*) AS n FROM counter_hours WHERE {c} IS NOT NULL GROUP BY 1)
+SELECT '{c}' AS measure, 'bar' AS kind, b.i::INT AS i, lo + b.i * w AS x,
+  coalesce((SELECT sum(n) FROM v WHERE least(floor(50 * (v - lo) / (hi - lo)), 49) = b.i), 0)::DOUBLE AS y FROM s, range(50) b(i)
+UNION ALL
+SELECT '{c}', 'curve', i, x, CASE WHEN y < 1e-9 THEN 0 ELSE y END FROM (
+  SELECT p.i::INT AS i, any_value(lo + p.i * (hi - lo) / 199) AS x,
+    any_value(w / (h * sqrt(2 * pi()))) * sum(n * exp(-((lo + p.i * (hi - lo) / 199 - v) / h) ** 2 / 2)) AS y
+  FROM s, v, range(200) p(i) GROUP BY p.i))""" for c in ["bike_count", "log_bike_count"])

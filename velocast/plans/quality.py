@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.operators import timeseries
+from velocast.session import new_version, table_dir
 from velocast.sources import tables
+from velocast.sources.ingest import normalise_nfc
 
 # A counter reporting zero for at least this many consecutive hours is taken as broken.
 MIN_ZERO_RUN_HOURS = 24
@@ -74,6 +76,50 @@ def counter_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies(hourly_counts(readings))
 
 
+COMMON_RULES = ["off_hour", "repeated", "site_mismatch", "before_installation", "name_conflict"]
+OWN_RULES = {"counter_hours": ["no_count", "label_mismatch"], "counter_hours_test": ["no_history"]}
+
+
+def broken_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of both reading tables with ``source`` and the array ``broken`` of rules that each breaks."""
+    keep = ["counter_id", "counter_name", "site_id", "date", "counter_installation_date"]
+    both = [tables.counter_hours(spark, tables_dir, [*keep, "bike_count", "log_bike_count"]).withColumn("source", F.lit("counter_hours")),
+            tables.counter_hours_test(spark, tables_dir, keep).withColumn("source", F.lit("counter_hours_test"))]
+    rows = both[0].unionByName(both[1], allowMissingColumns=True)
+    # Per counter: names that differ in more than their Unicode form, and whether it has any history.
+    names = normalise_nfc(rows.select("counter_id", "counter_name", "source").distinct(), "counter_name")
+    counters = names.groupBy("counter_id").agg((F.count_distinct("counter_name") > 1).alias("conflict"),
+                                               F.max(F.col("source") == "counter_hours").alias("history"))
+    copies = rows.groupBy("source", "counter_id", "date").agg(F.count("*").alias("copies")).where("copies > 1")
+    count, label = F.col("bike_count"), F.col("log_bike_count")
+    readings = F.col("source") == "counter_hours"
+    tests = {
+        "off_hour": F.col("date") != F.date_trunc("hour", "date"),
+        "repeated": F.col("copies").isNotNull(),
+        "site_mismatch": ~F.startswith("counter_id", F.concat(F.col("site_id").cast("string"), F.lit("-"))),
+        "before_installation": F.col("date") < F.col("counter_installation_date"),
+        "name_conflict": F.col("conflict"),
+        "no_count": readings & (count.isNull() | (count < 0)),
+        "label_mismatch": readings & (count >= 0) & (label.isNull() | (F.abs(label - F.log1p(count)) > 1e-9)),
+        "no_history": ~readings & ~F.col("history"),
+    }
+    marks = F.array_compact(F.array(*[F.when(t, F.lit(name)) for name, t in tests.items()]))
+    joined = rows.join(copies, ["source", "counter_id", "date"], "left").join(counters, "counter_id", "left")
+    return joined.select("source", *keep, "bike_count", "log_bike_count", marks.alias("broken"))
+
+
+def audit_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows checked and rows broken per table and rule; broken rows are written to the ``audit_quarantine`` table."""
+    marked = broken_rules(spark, tables_dir)
+    path = new_version(table_dir(spark, "audit_quarantine", tables.table_path(tables_dir, "counter_hours")))
+    marked.where(F.size("broken") > 0).write.parquet(path)
+    broken = spark.read.parquet(path).select("source", F.explode("broken").alias("rule")).groupBy("source", "rule").agg(F.count("*").alias("broken"))
+    sizes = {"counter_hours": tables.counter_hours(spark, tables_dir, ["counter_id"]).count(),
+             "counter_hours_test": tables.counter_hours_test(spark, tables_dir, ["counter_id"]).count()}
+    rules = spark.createDataFrame([(s, r, n) for s, n in sizes.items() for r in COMMON_RULES + OWN_RULES[s]], "source string, rule string, checked bigint")
+    return rules.join(broken, ["source", "rule"], "left").na.fill(0, ["broken"])
+
+
 # Reference SQL (DuckDB, tables as views under their names) for result checks.
 COUNTER_ANOMALIES_SQL = """
 WITH counts AS (
@@ -102,3 +148,20 @@ FROM islands WHERE kind IS NOT NULL
 GROUP BY counter_id, kind, island
 HAVING kind = 'spike' OR count(*) >= 24
 """
+
+AUDIT_READINGS_SQL = """
+WITH b AS (
+  SELECT 'counter_hours' AS source, counter_id, counter_name, site_id, date, counter_installation_date AS built, bike_count AS c, log_bike_count AS y FROM counter_hours
+  UNION ALL SELECT 'counter_hours_test', counter_id, counter_name, site_id, date, counter_installation_date, NULL, NULL FROM counter_hours_test),
+k AS (SELECT counter_id FROM b GROUP BY 1 HAVING count(DISTINCT nfc_normalize(counter_name)) > 1),
+r AS (SELECT *, count(*) OVER (PARTITION BY source, counter_id, date) AS copies FROM b)
+SELECT source, unnest(['off_hour', 'repeated', 'site_mismatch', 'before_installation', 'name_conflict']) AS rule, count(*) AS checked, unnest([
+  count(*) FILTER (WHERE date <> date_trunc('hour', date)), count(*) FILTER (WHERE copies > 1),
+  count(*) FILTER (WHERE NOT starts_with(counter_id, site_id || '-')), count(*) FILTER (WHERE date < built),
+  count(*) FILTER (WHERE counter_id IN (SELECT counter_id FROM k))]) AS broken FROM r GROUP BY source
+UNION ALL
+SELECT 'counter_hours', unnest(['no_count', 'label_mismatch']), count(*), unnest([count(*) FILTER (WHERE c IS NULL OR c < 0),
+  count(*) FILTER (WHERE c >= 0 AND (y IS NULL OR abs(y - ln(1 + c)) > 1e-9))]) FROM r WHERE source = 'counter_hours'
+UNION ALL
+SELECT 'counter_hours_test', 'no_history', count(*), count(*) FILTER (WHERE counter_id NOT IN (SELECT counter_id FROM counter_hours)) FROM counter_hours_test
+"""

@@ -95,6 +95,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(at)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, at = _file_system(spark, path)
+    return files.exists(at) and files.getFileStatus(at).isFile()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` was committed."""
     return exists(spark, f"{path}/_SUCCESS")

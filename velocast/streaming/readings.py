@@ -20,16 +20,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velocast.functions import calendar as cal
 from velocast.operators.clean import keep_largest_per_key
-from velocast.session import exists, is_complete
+from velocast.session import exists, is_complete, is_file
 from velocast.sources import ingest, tables
 
 
 def reading_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
     """Stream of raw readings from Parquet files appearing in ``landing_dir`` (or from that one file)."""
     tables.use_utc(spark)
-    raw = (spark.readStream.schema(tables.COUNTER_HOURS)
-           .option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(landing_dir))
+    reader = spark.readStream.schema(tables.COUNTER_HOURS).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_file(spark, landing_dir):  # streams watch folders
+        landing_dir, name = landing_dir.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    raw = reader.parquet(landing_dir)
     return tables._normalise(raw, [f.name for f in tables.COUNTER_HOURS.fields])
 
 
