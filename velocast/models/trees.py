@@ -52,20 +52,31 @@ def _imputed(numeric: Sequence[str]) -> tuple[list, list[str]]:
     return [Imputer(inputCols=list(numeric), outputCols=out, strategy="mean")], out
 
 
-def tree_pipeline(numeric: Sequence[str], names: Sequence[str], model: GBTRegressor, smoothing: float = 20.0) -> Pipeline:
-    """Impute numbers, turn names into smoothed mean labels, assemble, boost.
+def input_columns(numeric: Sequence[str], names: Sequence[str]) -> list[str]:
+    """Columns that :func:`input_pipeline` makes, in order."""
+    return [f"{c}_imp" for c in numeric] + [f"{c}_level" for c in names]
+
+
+def input_pipeline(numeric: Sequence[str], names: Sequence[str], label: str, smoothing: float = 20.0) -> Pipeline:
+    """Impute numbers and turn names into smoothed mean labels.
 
     Names are indexed and averaged on the rows that the pipeline is fitted on,
     hence within each fold; a name unseen there gets the overall mean.
     """
-    imp, num_out = _imputed(numeric)
+    imp, _ = _imputed(numeric)
     index = StringIndexer(inputCols=list(names), outputCols=[f"{c}_idx" for c in names], handleInvalid="keep")
-    means = TargetEncoder(inputCols=index.getOutputCols(), outputCols=[f"{c}_mean" for c in names], labelCol=model.getLabelCol(),
+    means = TargetEncoder(inputCols=index.getOutputCols(), outputCols=[f"{c}_mean" for c in names], labelCol=label,
                           targetType="continuous", smoothing=smoothing, handleInvalid="keep")
-    # The encoder marks its output as a category; a computed column is a number to the trees.
+    # The encoder marks its output as a category; a computed column is a number to every model.
     plain = SQLTransformer(statement="SELECT *, " + ", ".join(f"{c}_mean + 0D AS {c}_level" for c in names) + " FROM __THIS__")
-    asm = VectorAssembler(inputCols=num_out + [f"{c}_level" for c in names], outputCol="features")
-    return Pipeline(stages=imp + [index, means, plain, asm, model])
+    return Pipeline(stages=[*imp, index, means, plain])
+
+
+def tree_pipeline(numeric: Sequence[str], names: Sequence[str], model: GBTRegressor, smoothing: float = 20.0) -> Pipeline:
+    """The inputs of :func:`input_pipeline`, assembled and boosted."""
+    inputs = input_pipeline(numeric, names, model.getLabelCol(), smoothing)
+    asm = VectorAssembler(inputCols=input_columns(numeric, names), outputCol="features")
+    return Pipeline(stages=[*inputs.getStages(), asm, model])
 
 
 def vector_slot_names(df, column: str = "features") -> list[str]:

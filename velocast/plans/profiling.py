@@ -352,5 +352,5 @@ SELECT '{c}' AS measure, 'bar' AS kind, b.i::INT AS i, lo + b.i * w AS x,
 UNION ALL
 SELECT '{c}', 'curve', i, x, CASE WHEN y < 1e-9 THEN 0 ELSE y END FROM (
   SELECT p.i::INT AS i, any_value(lo + p.i * (hi - lo) / 199) AS x,
-    any_value(w / (h * sqrt(2 * pi()))) * sum(n * exp(-((lo + p.i * (hi - lo) / 199 - v) / h) ** 2 / 2)) AS y
+    any_value(w / (h * sqrt(2 * pi()))) * sum(n * exp(-pow((lo + p.i * (hi - lo) / 199 - v) / h, 2) / 2)) AS y
   FROM s, v, range(200) p(i) GROUP BY p.i))""" for c in ["bike_count", "log_bike_count"])
