@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from velocast.functions.measures import parse_reading_time
-from velocast.plans import traffic
+from velocast.plans import alignment, traffic
+from velocast.sources import tables
 
 
 def test_rain_losses_compare_with_dry_peers(spark):
@@ -40,3 +41,19 @@ def test_seasonal_error_uses_earlier_readings_only(spark):
     df = spark.createDataFrame([("1-1", d, c) for d, c in days], "counter_id string, date string, bike_count double").withColumn("date", F.to_timestamp("date"))
     row = traffic.seasonal_rmse(df).first()
     assert row.n == 1 and abs(row.rmse - 2.302585) < 1e-5  # ln 100 against ln 10
+
+
+def test_hourly_weather_is_filled_between_complete_reports(spark, tmp_path):
+    measures = ["t", "ff", "pres", "rafper", "u", "vv", "rr1", "rr3", "rr6", "rr12", "td", "ww", "raf10", "etat_sol"]
+
+    def report(hour: int, value: float, **other):
+        row = dict.fromkeys([f.name for f in tables.WEATHER_OBS.fields]) | dict.fromkeys(measures, value) | other
+        return tuple((row | {"numer_sta": 7, "date": datetime(2021, 3, 1, hour)})[f.name] for f in tables.WEATHER_OBS.fields)
+
+    rows = [report(0, 1.0, rr1=-0.1), report(3, 4.0), report(3, 6.0), report(5, 9.0), report(6, 50.0, td=None)]
+    rows += [report(h, 9.0) for h in (7, 8)]
+    spark.createDataFrame(rows, tables.WEATHER_OBS).write.parquet(f"{tmp_path}/weather_obs.parquet")
+    got = {r.date.hour: (r.t, r.rr1) for r in alignment.prepare_weather_hourly(spark, str(tmp_path)).collect()}
+    assert got.keys() == set(range(9))
+    assert [round(got[h][0], 6) for h in range(9)] == [1.0, 2.333333, 3.666667, 5.0, 7.0, 9.0, 9.0, 9.0, 9.0]
+    assert got[0][1] == 0.0

@@ -213,3 +213,8 @@ w AS (SELECT CAST(date AS DATE) AS day, avg(t) AS t_mean,
              sum(CASE WHEN rr1 < 0 THEN 0.0 ELSE rr1 END) AS rr1_sum FROM weather_obs GROUP BY 1)
 SELECT c.counter_id, c.day, c.total, w.t_mean, w.rr1_sum FROM c LEFT JOIN w USING (day)
 """
+
+ENRICH_DAILY_CASES_SQL = f"""
+SELECT c.row_id, c.counter_id, c.date, c.bike_count, d.cases AS covid_cases, d.rolling_avg_7
+FROM (SELECT *, row_number() OVER () - 1 AS row_id FROM counter_hours) c LEFT JOIN ({ROLLING_MEAN_CASES_SQL}) d ON d.day = CAST(c.date AS DATE)
+"""

@@ -214,3 +214,27 @@ SELECT c.counter_id, c.date, w.t * sin(2 * pi() * hour(c.date) / 24) AS temp_hou
   w.t * hour(c.date) AS temp_hour_raw, w.t * (CASE WHEN isodow(c.date) >= 6 THEN 1 ELSE 0 END) AS weekend_temp
 FROM counter_hours c JOIN (SELECT date, avg(t) AS t FROM weather_obs GROUP BY date) w ON c.date = w.date
 """
+
+LOG_TARGET_SQL = """
+SELECT row_id, ln(1 + bike_count) AS log_label, exp(ln(1 + bike_count)) - 1 AS back,
+  (log_bike_count IS NULL OR abs(log_bike_count - ln(1 + bike_count)) > 1e-9)::INT AS mismatch
+FROM (SELECT *, row_number() OVER () - 1 AS row_id FROM counter_hours) WHERE bike_count IS NOT NULL
+"""
+
+DATE_PARTS_SQL = """
+SELECT row_number() OVER () - 1 AS row_id, year(date)::INT AS year, month(date)::INT AS month, day(date)::INT AS day,
+  (isodow(date) - 1)::INT AS weekday, hour(date)::INT AS hour, (isodow(date) - 1)::INT AS day_of_week
+FROM counter_hours
+"""
+
+# The movable days are written out for the years of the readings: 2020 and 2021.
+PUBLIC_HOLIDAY_SQL = """(strftime(date, '%m-%d') IN ('01-01', '05-01', '05-08', '07-14', '08-15', '11-01', '11-11', '12-25')
+  OR CAST(date AS DATE) IN ('2020-04-13', '2020-05-21', '2020-06-01', '2021-04-05', '2021-05-13', '2021-05-24'))"""
+
+HOLIDAY_FLAGS_SQL = f"SELECT counter_id, date, {PUBLIC_HOLIDAY_SQL}::INT AS is_holiday FROM counter_hours"
+
+HOLIDAY_EFFECT_SQL = f"""
+SELECT site_id, h AS holiday_mean, w AS workday_mean, h / nullif(w, 0) AS ratio FROM (
+  SELECT site_id, avg(bike_count) FILTER (WHERE isodow(date) < 6 AND {PUBLIC_HOLIDAY_SQL}) AS h,
+    avg(bike_count) FILTER (WHERE isodow(date) < 6 AND NOT {PUBLIC_HOLIDAY_SQL}) AS w FROM counter_hours GROUP BY 1)
+"""

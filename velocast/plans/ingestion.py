@@ -90,3 +90,9 @@ INGEST_DAILY_CASES_SQL = """
 SELECT CAST(strptime(dateRep, '%d/%m/%Y') AS DATE) AS day, sum(cases) AS cases, sum(deaths) AS deaths
 FROM (SELECT DISTINCT * FROM daily_cases WHERE countriesAndTerritories = 'France') GROUP BY 1
 """
+
+LOAD_TRAINING_TABLE_SQL = """
+SELECT row_number() OVER (ORDER BY date, counter_name, pos) - 1 AS row_id, counter_id, counter_name, site_id, site_name, date,
+  counter_installation_date, latitude, longitude, log_bike_count
+FROM (SELECT *, row_number() OVER () AS pos FROM counter_hours)
+"""

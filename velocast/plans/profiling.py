@@ -354,3 +354,14 @@ SELECT '{c}', 'curve', i, x, CASE WHEN y < 1e-9 THEN 0 ELSE y END FROM (
   SELECT p.i::INT AS i, any_value(lo + p.i * (hi - lo) / 199) AS x,
     any_value(w / (h * sqrt(2 * pi()))) * sum(n * exp(-pow((lo + p.i * (hi - lo) / 199 - v) / h, 2) / 2)) AS y
   FROM s, v, range(200) p(i) GROUP BY p.i))""" for c in ["bike_count", "log_bike_count"])
+
+KERNEL_DENSITY_SQL = """
+WITH s AS (SELECT count(y) AS n, stddev_samp(y) * count(y) ** -0.2 AS h, min(y) AS a, max(y) AS z FROM (SELECT log_bike_count AS y FROM counter_hours)),
+v AS (SELECT log_bike_count AS y, count(*) AS w FROM counter_hours WHERE log_bike_count IS NOT NULL GROUP BY 1),
+p AS (SELECT i, a - 3 * h + i * (z - a + 6 * h) / 199 AS x, n, h FROM s, range(200) r(i))
+SELECT i::INT AS i, any_value(x) AS x, sum(w * exp(-pow((x - y) / h, 2) / 2)) / any_value(n * h * sqrt(2 * pi())) AS density FROM p, v GROUP BY i
+"""
+
+PROFILE_SCHEMA_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{f.name}' AS "column", '{f.dataType.simpleString().replace("_ntz", "")}' AS type, count({f.name}) AS non_null FROM counter_hours"""
+    for f in tables.COUNTER_HOURS.fields)
