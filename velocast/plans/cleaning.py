@@ -14,9 +14,9 @@ DEFAULT_SITE_ID = 100047545
 
 
 def first_counter_name(readings: DataFrame, site_id: int = DEFAULT_SITE_ID) -> DataFrame:
-    """One-row table: counter_name of the smallest counter_id at ``site_id``."""
+    """One-row table: counter_name of the smallest counter_id at ``site_id``, of several the first by name."""
     return readings.where(F.col("site_id") == F.lit(site_id)).agg(
-        F.min_by("counter_name", "counter_id").alias("counter_name"))
+        F.min_by("counter_name", F.struct("counter_id", "counter_name")).alias("counter_name"))
 
 
 def filter_counter_window(spark: SparkSession, tables_dir: str, counter_name: str | None = None,
@@ -45,12 +45,6 @@ def invalid_case_rows(spark: SparkSession, tables_dir: str, country: str = "Fran
     return clean.sign_status_counts(rows, "cases")
 
 
-def invalid_case_listing(spark: SparkSession, tables_dir: str, country: str = "France") -> DataFrame:
-    """The rows with negative case counts themselves."""
-    rows = ingest.country_rows(tables.daily_cases(spark, tables_dir), country)
-    return rows.where(F.col("cases") < 0)
-
-
 def drop_sparse_columns(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Which weather columns are at least ``threshold`` filled (and would be kept)."""
     return clean.non_null_report(tables.weather_obs(spark, tables_dir), threshold)
@@ -81,11 +75,6 @@ def coerce_numeric(spark: SparkSession, tables_dir: str, country: str = "France"
     )
 
 
-def coerce_table_numeric(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Every column of a table as a number (generic form of :func:`coerce_numeric`)."""
-    return clean.coerce_numeric(tables.read_table(spark, tables_dir, name))
-
-
 def sample_fraction(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Seeded Bernoulli sample of readings (keyed by file position; no shuffle)."""
     cols = ["counter_id", "date", "latitude", "longitude", "bike_count"]

@@ -155,6 +155,18 @@ def daily_case_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         "day", F.col("cases").alias("covid_cases"), F.col("rolling_avg_7").alias("covid_rolling_7"))
 
 
+def wind_cut(spark: SparkSession, tables_dir: str, weather: DataFrame) -> Column:
+    """Mean plus sample deviation of the wind over all training readings.
+
+    Each hour's wind is weighted by its readings, so the readings are counted, not joined.
+    """
+    hours = tables.counter_hours(spark, tables_dir, ["date"]).groupBy("date").agg(F.count("*").alias("n"))
+    n, ff = F.col("n"), F.col("ff")
+    total, mean = F.sum(n), F.sum(n * ff) / F.sum(n)
+    spread = F.sqrt(F.greatest(F.sum(n * ff * ff) - total * mean * mean, F.lit(0.0)) / (total - 1))
+    return weather.select("date", "ff").join(hours, "date").agg(mean + spread).scalar()
+
+
 def build_feature_table(spark: SparkSession, tables_dir: str, test: bool = False) -> DataFrame:
     """Model input: one row per reading that has weather, keys, label and 36 features.
 
@@ -168,7 +180,8 @@ def build_feature_table(spark: SparkSession, tables_dir: str, test: bool = False
     # Both inputs are bounded by the calendar (one station, one country), so
     # each is computed once rather than at every use in the plan.
     weather = materialize(alignment.prepare_weather_hourly(spark, tables_dir))
-    feats = add_features(readings, weather, materialize(daily_case_features(spark, tables_dir)))
+    # Rows to score are flagged by the same cut as the rows that the models learn from.
+    feats = add_features(readings, weather, materialize(daily_case_features(spark, tables_dir)), wind_cut(spark, tables_dir, weather))
     label = [] if test else ["log_bike_count"]
     return feats.select("counter_id", "date", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES, *label)
 
