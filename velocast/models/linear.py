@@ -102,7 +102,7 @@ def prediction(features: Sequence[str], intercept: float, w: np.ndarray):
 
 
 def ridge_estimator(features_col: str, label: str, alpha: float, n_rows: int, label_std_pop: float,
-                    prediction_col: str = "prediction", solver: str = "l-bfgs") -> LinearRegression:
+                    prediction_col: str = "prediction", solver: str = "l-bfgs", tol: float = 1e-9) -> LinearRegression:
     """MLlib linear regression minimising ``SSE + alpha |w|^2`` with a free intercept.
 
     MLlib minimises ``SSE / (2n) + regParam / 2 * |w|^2`` after scaling the label
@@ -113,4 +113,4 @@ def ridge_estimator(features_col: str, label: str, alpha: float, n_rows: int, la
     reg = alpha * label_std_pop / max(n_rows, 1)
     return LinearRegression(featuresCol=features_col, labelCol=label, predictionCol=prediction_col,
                             regParam=reg, elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, solver=solver, maxIter=1000, tol=1e-12)
+                            fitIntercept=True, solver=solver, maxIter=1000, tol=tol)
