@@ -77,7 +77,7 @@ def search_index(query_ids, queries, ids, rows, books: dict, share: float, k: in
 
 
 def near_neighbours(df: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding",
-                    share: float = 0.55, centroids: int = 32, k: int = 20) -> DataFrame:
+                    share: float = 0.65, centroids: int = 32, k: int = 20) -> DataFrame:
     """For each query row about the ``k`` other rows of largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``share`` of each shard's rows is ranked exactly: more finds more. Vectors that are null, zero
