@@ -105,12 +105,14 @@ def pack(items: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     size = F.col(f"`{length}`").cast("long")
     checked = F.when(size.between(1, capacity), size).otherwise(
         F.raise_error(F.lit(f"a length is not within 1 and {capacity}")).cast("long"))
-    rows = kept.select(F.struct("*").alias("row"), checked.alias("size"), F.spark_partition_id().alias("part"))
+    rows = kept.select(F.struct("*").alias("row"), checked.alias("size"), F.spark_partition_id().alias("part"),
+                       F.monotonically_increasing_id().alias("at"))
     # A length may be very common: ranks count within a partition and length, then add the earlier partitions.
     counts = materialize(rows.groupBy("part", "size").count())
     before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("part", "size", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy("part", "size").orderBy(F.lit(0))
+    # Numbered in the order of the checkpoint, so that a task that runs again gives every item the same place.
+    within = Window.partitionBy("part", "size").orderBy("at")
     ranked = (rows.withColumn("rank", F.row_number().over(within) - 1).join(starts, ["part", "size"])
               .select("row", "size", (F.col("rank") + F.col("start")).cast("long").alias("rank")))
     totals = {r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("count").alias("n")).collect()}
