@@ -146,7 +146,7 @@ class WordTokenizer:
         import tokenizers
 
         self.library = tokenizers.Tokenizer.from_str(definition)
-        self.known = WordCache(self.learn)
+        self.known = WordCache(self.learn, limit=300_000)  # the library itself takes much memory
 
     def learn(self, words: list[str]) -> dict[str, bytes]:
         coded = self.library.encode_batch_fast(words, add_special_tokens=False)
