@@ -31,8 +31,8 @@ def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a sequence of 2048 tokens."""
-    return packing.pack_texts(docs)
+    """Training sequences of up to 2048 token ids, each with the document pieces that it holds."""
+    return packing.sequences(packing.pack_texts(docs))
 
 
 STAGES = [

@@ -185,19 +185,28 @@ def token_pieces(df: DataFrame, tokenizer_file: str, capacity: int, end_id: int
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The training sequences themselves: ``sequence_id`` and its ``ids`` (binary) in order of offset."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    return packed.groupBy("sequence_id").agg(
-        F.aggregate(parts, F.lit(b""), lambda a, x: F.concat(a, x["ids"])).alias("ids"))
+    """The training sequences themselves: ``sequence_id``, its ``ids`` (binary) and the ``pieces`` that they come from.
+
+    ``pieces`` holds the other columns of ``packed`` in order of offset, so a
+    reader can tell the documents of a sequence apart.
+    """
+    about = [c for c in packed.columns if c not in ("sequence_id", "offset", "ids")]
+    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", *about, "ids"))).alias("parts"))
+    return parts.select(
+        "sequence_id", F.aggregate("parts", F.lit(b""), lambda a, x: F.concat(a, x["ids"])).alias("ids"),
+        F.transform("parts", lambda x: F.struct(x["offset"].alias("offset"), *[x[c].alias(c) for c in about])).alias("pieces"))
+
+
+def document_pieces(docs: DataFrame, tokenizer_file: str | None, capacity: int) -> DataFrame:
+    return token_pieces(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), capacity)
 
 
 def pack_texts(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Every piece of every document with its checksum and its place in a training sequence."""
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(docs, tokenizer_file, capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+    """Every piece of every document with its ids and its place in a training sequence."""
+    return pack(document_pieces(docs, tokenizer_file, capacity), capacity)
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pack_texts(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Where each piece of all documents lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    pieces = document_pieces(spark.read.parquet(f"{tables}/documents.parquet"), None, 2048)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048)
