@@ -68,10 +68,10 @@ def sketcher(n: int, bands: int, rows: int):
     return sketch
 
 
-def link_tile(ids: np.ndarray, copies: np.ndarray, side: np.ndarray, sets: list[np.ndarray], threshold: float):
+def link_tile(ids: np.ndarray, copies: np.ndarray, side: np.ndarray, sets: list[np.ndarray], threshold: float, apart: bool):
     """Links of each text in a tile: how many other texts, copies included, and the least id it hangs together with.
 
-    With two sides only pairs across them count; pairs within a side belong to that side's own tile.
+    With ``apart`` only pairs across two sides count; pairs within a side belong to that side's own tile.
     """
     size = np.array([len(s) for s in sets])
     grams, at = np.unique(np.concatenate(sets), return_inverse=True)
@@ -79,7 +79,7 @@ def link_tile(ids: np.ndarray, copies: np.ndarray, side: np.ndarray, sets: list[
     counts = np.bincount(at, minlength=len(grams))
     starts = np.concatenate([[0], np.cumsum(counts)])
     edges = np.concatenate([[0], np.cumsum(size)])
-    links, group, apart = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids)), len(np.unique(side)) > 1
+    links, group = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
     for i in range(len(ids)):
         own = at[edges[i]:edges[i + 1]]
         own = own[counts[own] > 1]
@@ -124,12 +124,13 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", n: int
     dealt = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         "root", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "id", "copies", "side", "grams")
 
-    def link(tile: pa.Table) -> pa.Table:
+    def link(place: tuple, tile: pa.Table) -> pa.Table:
+        _, low, high = (x.as_py() for x in place)
         # A key that occurs on several rows has one text here as well.
         ids, first = np.unique(tile.column("id").to_numpy(), return_index=True)
         copies, side = (tile.column(c).to_numpy()[first] for c in ("copies", "side"))
         grams = tile.column("grams").take(pa.array(first)).to_numpy()
-        links, lead = link_tile(ids, copies, side, list(grams), threshold)
+        links, lead = link_tile(ids, copies, side, list(grams), threshold, apart=low != high)
         return pa.table({"a": ids, "b": lead, "links": links})
 
     linked = materialize(dealt.groupBy("root", "low", "high").applyInArrow(link, "a long, b long, links long").where("links > 0"))
