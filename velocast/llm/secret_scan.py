@@ -29,8 +29,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 ENCODINGS = (
+    ("decimal", re.compile(r"[0-9]+"), 10),
     ("hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16),
     ("base32", re.compile(r"[A-Z2-7]+=*"), 32),
     ("base62", re.compile(r"[A-Za-z0-9]+"), 62),
