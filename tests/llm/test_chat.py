@@ -40,5 +40,17 @@ def test_windows_keep_the_system_turn_and_the_budget(rows):
     assert [w.repeated for w in windows] == [0] + [3] * (len(windows) - 1)
 
 
+@pytest.mark.parametrize("sizes, repeated", [
+    ([900] * 6, [0, 1, 1, 1, 1]), ([100] + [900] * 4, [0, 2, 2]), ([1500, 900, 900, 900], [0, 0, 0]), ([100, 3000, 900], [0, 0, 1])])
+def test_long_turns_keep_the_budget(spark, sizes, repeated):
+    # Made-up turns of the given numbers of tokens, marks included.
+    turns = [(1, i, "user" if i % 2 else "system" if i == 0 and len(sizes) < 6 else "assistant", "w" * 4 * (n - 3)) for i, n in enumerate(sizes)]
+    windows = chat.training_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).orderBy("window").collect()
+    for w in windows:
+        held = [len(t.split(": ", 1)[1]) // 4 + 3 for t in w.formatted.split("</turn>\n")[:-1]]
+        assert sum(held) <= 2048 or held == [3000]
+    assert [w.repeated for w in windows] == repeated
+
+
 def test_no_conversations(rows):
     assert chat.conversation_digests(rows.limit(0)).count() == 0

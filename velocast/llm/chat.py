@@ -2,7 +2,8 @@
 
 A conversation becomes windows of whole turns. Prefix sums of turn tokens
 choose where each window ends; every later window first repeats the system
-turn and the last few turns as context. Only assistant texts carry loss, and a
+turn and the last few turns as context, as far as the budget holds them beside
+the first new turn. Only assistant texts carry loss, and a
 repeated one carries none, so each target is learnt once. Control strings
 inside texts are escaped: nothing a participant writes can open or close a turn.
 """
@@ -26,7 +27,7 @@ def unescape(text: Column, marks: str = TURN_MARKS) -> Column:
 
 
 def measured_turns(rows: DataFrame) -> DataFrame:
-    """Rows with ``upto`` (tokens up to their end) and ``context`` (repeated tokens if a window starts here)."""
+    """Rows with their number ``n``, ``tokens``, ``upto`` (tokens up to their end) and ``system`` (tokens of the system turn)."""
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text", "tokens")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     # About one token per four bytes, and three for the marks.
@@ -36,43 +37,57 @@ def measured_turns(rows: DataFrame) -> DataFrame:
             .withColumn("system", F.first(F.when(F.col("role") == "system", F.col("tokens")).otherwise(0)).over(before)))
 
 
+def with_context(measured: DataFrame, budget: int, history: int) -> DataFrame:
+    """``context``: what a window that starts at this turn repeats.
+
+    That is the turns since number ``since``, and the system turn if ``lead``; ``tokens`` is their sum.
+    The system turn comes before recent ones, and what does not fit beside the turn is not repeated.
+    """
+    before = F.col("upto") - F.col("tokens")
+    order = Window.partitionBy("conv_id").orderBy("n")
+
+    def repeat(recent: int) -> Column:
+        lead = (F.col("n") > recent) & (F.coalesce("system", F.lit(0)) > 0)
+        tokens = before - F.lag(before, recent).over(order) + F.when(lead, F.col("system")).otherwise(0)
+        return F.when(tokens + F.col("tokens") <= budget, F.struct(
+            (F.col("n") - recent).cast("int").alias("since"), lead.alias("lead"), tokens.cast("long").alias("tokens")))
+
+    nothing = F.struct(F.col("n").cast("int").alias("since"), F.lit(False).alias("lead"), F.lit(0).cast("long").alias("tokens"))
+    return measured.withColumn("context", F.coalesce(*[repeat(k) for k in range(history, -1, -1)], nothing))
+
+
 def training_windows(rows: DataFrame, budget: int = 2048, history: int = 2) -> DataFrame:
     """Windows of every conversation in ``rows`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Columns: ``conv_id``, ``window`` (from 0), ``formatted``, ``repeated``
     (turns at its start that an earlier window held) and ``loss``: (start, end)
     of each new assistant text in code points of ``formatted``, end exclusive.
-    Turns are never cut, so one that alone exceeds the budget makes a longer
-    window. Null roles and texts count as empty, a null turn comes first, and
+    Up to ``history`` recent turns are repeated. Turns are never cut, so one
+    that alone exceeds the budget makes a longer window, without others. Null roles and texts count as empty, a null turn comes first, and
     rows with equal turn numbers all stay, by role and text.
     """
     plain = rows.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    measured = measured_turns(plain)
-    order = Window.partitionBy("conv_id").orderBy("n")
-    recent = F.sum("tokens").over(order.rowsBetween(-history, -1)) if history else F.lit(0)
-    ready = measured.withColumn("context", F.coalesce(recent, F.lit(0))
-                                + F.when(F.col("n") > history, F.coalesce("system", F.lit(0))).otherwise(0))
+    ready = with_context(measured_turns(plain), budget, history)
     conv = ready.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(
         F.col("n").cast("int").alias("n"), "role", "text", F.col("tokens").cast("long").alias("tokens"),
-        F.col("upto").cast("long").alias("upto"), F.col("context").cast("long").alias("context")))).alias("turns"))
+        F.col("upto").cast("long").alias("upto"), "context"))).alias("turns"))
 
     # ``room`` is the prefix sum up to which new turns fit into the current window.
     def choose(state, t):
         fits = (t["upto"] <= state["room"]) | (t["n"] == 0)
         return F.when(fits, state).otherwise(F.struct(
             F.concat(state["starts"], F.array(t["n"])).alias("starts"),
-            (t["upto"] - t["tokens"] + budget - t["context"]).alias("room")))
+            (t["upto"] - t["tokens"] + budget - t["context"]["tokens"]).alias("room")))
 
     first = F.struct(F.array(F.lit(0)).alias("starts"), F.lit(budget).cast("long").alias("room"))
     starts = conv.withColumn("starts", F.aggregate("turns", first, choose, lambda s: s["starts"]))
-    has_system = F.element_at("turns", 1)["role"] == "system"
 
     def window(begin, k):
         end = F.coalesce(F.get("starts", k + 1), F.size("turns"))
-        shown_from = F.greatest(begin - history, F.lit(0))
-        shown = F.slice("turns", shown_from + 1, end - shown_from)
+        context = F.get("turns", begin)["context"]
+        shown = F.slice("turns", context["since"] + 1, end - context["since"])
         return F.struct(k.alias("window"), begin.alias("begin"), F.when(
-            has_system & (shown_from > 0), F.concat(F.slice("turns", 1, 1), shown)).otherwise(shown).alias("shown"))
+            context["lead"], F.concat(F.slice("turns", 1, 1), shown)).otherwise(shown).alias("shown"))
 
     windows = starts.select("conv_id", F.explode(F.transform("starts", window)).alias("w")).select("conv_id", "w.*")
     parts = windows.withColumn("parts", F.transform("shown", lambda t: F.struct(
