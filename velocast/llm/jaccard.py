@@ -36,12 +36,8 @@ def choose_bands(threshold: float, recall: float, most: int = 140) -> tuple[int,
     raise ValueError("the target recall needs more hashes")
 
 
-def shingles(text: str, n: int = 5) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's n-grams of lower-case words.
-
-    A text of fewer words is one n-gram, and one without any word is itself the only one.
-    """
-    words = WORD.findall(text.lower()) or [text.strip()]
+def ngrams(words: list, n: int) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the ``n``-grams of ``words``; fewer words than ``n`` are one n-gram."""
     h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     width = min(n, len(h))
     grams = np.full(len(h) - width + 1, len(h) if width < n else n, dtype=np.uint64)
@@ -51,6 +47,11 @@ def shingles(text: str, n: int = 5) -> np.ndarray:
     return np.unique(grams)
 
 
+def shingles(text: str, n: int = 5) -> np.ndarray:
+    """The :func:`ngrams` of the text's lower-case words; a text without any word is itself the only one."""
+    return ngrams(WORD.findall(text.lower()) or [text.strip()], n)
+
+
 def sketcher(n: int, bands: int, rows: int):
     """Text to (digest of its n-gram set, number of n-grams, one bucket per band)."""
     rng = np.random.default_rng(11)
