@@ -207,6 +207,20 @@ def box_stats(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
         "lo_whisker", "hi_whisker", F.col("outliers").cast("long").alias("outliers"))
 
 
+def outlier_rows(df: DataFrame, value: str, tolerance: float = 1e-6) -> DataFrame:
+    """Rows whose ``value`` lies more than 1.5 IQR beyond the quartiles, with ``side`` 'low' or 'high'.
+
+    Quartiles are interpolated over all rows, from a histogram of the distinct values; values
+    within ``tolerance`` of a limit are not outliers.
+    """
+    v = F.col(value).cast("double")
+    hist = df.where(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count("*").alias("_w"))
+    q1, q3 = hist.agg(F.percentile("_v", [0.25, 0.75], F.col("_w"))).first()[0] or (None, None)
+    reach = 1.5 * (q3 - q1) + tolerance if q1 is not None else None
+    side = F.when(v < F.lit(None if reach is None else q1 - reach), "low").when(v > F.lit(None if reach is None else q3 + reach), "high")
+    return df.withColumn("side", side).where("side IS NOT NULL")
+
+
 def hexbin_counts(df: DataFrame, x: str, y: str, gridsize: int = 30) -> DataFrame:
     """Counts of (x, y) points in hexagonal cells, as a plotting hexbin does.
 

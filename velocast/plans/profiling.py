@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions import calendar as cal
-from velocast.operators import profile
+from velocast.operators import clean, profile
 from velocast.operators.ordering import top_k
 from velocast.plans import alignment
 from velocast.sources import tables
+from velocast.sources.ingest import parse_report_days
 
 # Weather measures compared pairwise in the correlation profile.
 CORRELATION_MEASURES = ["t", "td", "u", "ff", "pres", "vv", "rr1", "niv_bar"]
@@ -98,6 +100,23 @@ def box_stats_by_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.box_stats(pairs, "log_bike_count", ["rr1"]).drop("outliers")
 
 
+def box_plot_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows behind the outlier points of the box plots of counts, temperature, wind and French cases.
+
+    Weather rows count where every column that is filled in at least 80 % of the reports is filled.
+    """
+    reports = tables.weather_obs(spark, tables_dir)
+    weather = clean.drop_null_rows(reports, clean.drop_sparse_columns(reports).columns)
+    cases = tables.daily_cases(spark, tables_dir, ["countriesAndTerritories", "dateRep", "cases"]).where("countriesAndTerritories = 'France' AND cases >= 0")
+    cases = parse_report_days(cases).withColumn("date", F.col("day").cast("timestamp"))
+    readings = tables.counter_hours(spark, tables_dir, ["counter_id", "date", "bike_count"])
+    measured = [("bike_count", readings, F.col("counter_id")), ("t", weather, F.col("numer_sta").cast("string")),
+                ("ff", weather, F.col("numer_sta").cast("string")), ("cases", cases, F.lit("France"))]
+    found = [profile.outlier_rows(df, m).select(F.lit(m).alias("measure"), source.alias("source"), "date", F.col(m).cast("double").alias("value"), "side")
+             for m, df, source in measured]
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def hexbin_counts(spark: SparkSession, tables_dir: str, gridsize: int = 30) -> DataFrame:
     pairs = alignment.counts_with_hourly_weather(spark, tables_dir, ["date", "log_bike_count"], ["t"])
     return profile.hexbin_counts(pairs, "t", "log_bike_count", gridsize)
@@ -365,3 +384,21 @@ SELECT i::INT AS i, any_value(x) AS x, sum(w * exp(-pow((x - y) / h, 2) / 2)) /
 PROFILE_SCHEMA_SQL = "\nUNION ALL ".join(
     f"""SELECT '{f.name}' AS "column", '{f.dataType.simpleString().replace("_ntz", "")}' AS type, count({f.name}) AS non_null FROM counter_hours"""
     for f in tables.COUNTER_HOURS.fields)
+
+BOX_PLOT_OUTLIERS_SQL = """
+WITH w AS (SELECT row_number() OVER () AS i, * FROM weather_obs),
+cells AS (UNPIVOT (SELECT * EXCLUDE (date, numer_sta) FROM w) ON COLUMNS(* EXCLUDE i) INTO NAME c VALUE v),
+kept AS (SELECT c FROM cells GROUP BY c HAVING count(*) >= 0.8 * (SELECT count(*) FROM w)),
+filled AS (SELECT w.* FROM w JOIN (SELECT i FROM cells WHERE c IN (SELECT c FROM kept) GROUP BY i
+  HAVING count(*) = (SELECT count(*) FROM kept)) f ON f.i = w.i),
+measured AS (
+  SELECT 'bike_count' AS measure, counter_id AS source, date, bike_count AS value FROM counter_hours
+  UNION ALL SELECT 't', numer_sta::VARCHAR, date, t FROM filled
+  UNION ALL SELECT 'ff', numer_sta::VARCHAR, date, ff FROM filled
+  UNION ALL SELECT 'cases', 'France', strptime(dateRep, '%d/%m/%Y'), cases FROM daily_cases
+    WHERE countriesAndTerritories = 'France' AND cases >= 0),
+fences AS (SELECT measure, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM measured GROUP BY measure)
+SELECT measure, source, date, value, CASE WHEN value < q1 THEN 'low' ELSE 'high' END AS side
+FROM measured JOIN fences USING (measure)
+WHERE value < q1 - 1.5 * (q3 - q1) - 1e-6 OR value > q3 + 1.5 * (q3 - q1) + 1e-6
+"""
