@@ -1,5 +1,7 @@
 """Vector searches against brute force, over small rows with awkward vectors."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -71,3 +73,14 @@ def test_cells_are_walked_by_falling_sum():
     a, b = np.array([0.5, 2.0, -1.0]), np.array([1.0, 0.0])
     sums = [a[i] + b[j] for i, j in near_search.walk(a, b)]
     assert sums == sorted(sums, reverse=True) and len(sums) == 6
+
+
+def test_large_vectors_take_part_exactly(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, [float(x) for x in rng.normal(size=3)]) for i in range(40)] + [(100, [20000.5, -1.0, 0.0]), (101, [1e9, 3.0, -2.0]), (102, [-2e4, 7e5, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = exact_search.exact_top_k(df, F.col("id") % 10 == 0, k=4).collect()
+    whole = {i: [math.floor(64 * x) for x in v] for i, v in rows}
+    want = {(q, k + 1): (i, -s) for q in whole if q % 10 == 0 for k, (s, i) in enumerate(sorted(
+        (-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:4])}
+    assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found} == want

@@ -8,13 +8,15 @@ survivors are compared component by component.
 
 from __future__ import annotations
 
+import operator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.llm.search import best_rows, merge_best, search_blocks, usable_vectors
 
-LARGEST = 2 ** 20  # components are at most this large, so that all products and sums are exact
+LARGEST = 2 ** 20  # sums of products of components up to this size are exact in doubles; vectors beyond it go a way of their own
 
 
 def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
@@ -48,17 +50,36 @@ def search_pruned(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, r
         yield np.full(len(best), name), ids[near[best]], scores[best].astype(np.int64)
 
 
+def search_large(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int):
+    """The same results as :func:`search_pruned`, in integers of any size and one pair at a time."""
+    whole = [[int(x) for x in row] for row in rows]
+    for name, query in zip(query_ids, ([int(x) for x in q] for q in queries)):
+        scores = sorted((-sum(map(operator.mul, row, query)), int(i)) for row, i in zip(whole, ids) if i != name)[:k]
+        if any(abs(s) >= 2 ** 63 for s, _ in scores):
+            raise ValueError(f"a score of vector {name} does not fit 64 bits")
+        yield np.full(len(scores), name), np.array([i for _, i in scores], dtype=np.int64), np.array([-s for s, _ in scores], dtype=np.int64)
+
+
+def search_any(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int = 20):
+    """Results of all pairs: pruned among ordinary vectors, plain where one of the two is large."""
+    big_query, big_row = (np.abs(x).max(axis=1) > LARGEST for x in (queries, rows))
+    for of_queries, of_rows, search in ((~big_query, ~big_row, search_pruned), (~big_query, big_row, search_large), (big_query, big_row | True, search_large)):
+        if of_queries.any() and of_rows.any():
+            yield from search(query_ids[of_queries], queries[of_queries], ids[of_rows], rows[of_rows], k)
+
+
 def exact_top_k(df: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", scale: float = 64, k: int = 20) -> DataFrame:
     """For each query row its ``k`` other rows of highest integer inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Components become floor(scale * x). Vectors that are null, or hold a null, non-finite or
-    larger component than 2^20 after scaling, take no part; a vector meets only those of its own
-    length. Ties go to the smaller id; fewer than ``k`` others are all returned. ``is_query`` is a
+    Components become floor(scale * x). Vectors that are null or empty, or hold a null or non-finite
+    component, take no part; a vector meets only those of its own length. A score that does not
+    fit 64 bits stops the job. Ties go to the smaller id; fewer than ``k`` others are all returned. ``is_query`` is a
     condition on ``id``; ids must be unique.
     """
-    whole = usable_vectors(df, key, vector).withColumn("v", F.transform("v", lambda x: F.floor(x * scale).cast("double")))
-    whole = whole.where(F.forall("v", lambda x: F.abs(x) <= LARGEST))
-    return merge_best(search_blocks(whole, is_query, lambda *a: list(search_pruned(*a, k=k)), "long"), k)
+    # Doubles from 2^53 on are whole numbers.
+    whole = usable_vectors(df, key, vector).withColumn("v", F.transform(
+        "v", lambda x: F.when(F.abs(x * scale) < 2.0 ** 53, F.floor(x * scale).cast("double")).otherwise(x * scale)))
+    return merge_best(search_blocks(whole, is_query, lambda *a: list(search_any(*a, k=k)), "long"), k)
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:

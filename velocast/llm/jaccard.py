@@ -15,7 +15,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.llm.columns import text_columns
@@ -24,6 +24,7 @@ from velocast.session import materialize
 
 WORD = re.compile(r"\w+")
 TILE = 200_000  # n-grams that a tile's side holds, about
+NO_ID = 2 ** 62  # rows without a key are numbered from here on
 
 
 def choose_bands(threshold: float, recall: float, most: int = 140) -> tuple[int, int]:
@@ -142,10 +143,25 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", n: int
     return sketches.select(F.col("id").alias(key), "digest").join(of_class, "digest").drop("digest")
 
 
+def text_identity(key: str, text: str) -> tuple[Column, Column]:
+    """A row's number (its key, or one from ``NO_ID`` on that follows from its text) and a hash of its text."""
+    source = F.xxhash64(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")))
+    return F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(NO_ID) + F.pmod(source, F.lit(NO_ID))), source
+
+
 def one_per_class(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` without the rows that are similar to one of a smaller key, directly or through others."""
-    again = similar_texts(df, key, text).where(F.col("class_id") != F.col(key)).select(key)
-    return df.join(again, key, "left_anti").select(df.columns)
+    """``df`` with one row of each class of texts that are similar, directly or through others: that of the least key.
+
+    Rows without a key come after those with one. Of rows that share key and text one stays.
+    """
+    number, source = text_identity(key, text)
+    keyed = df.withColumns({"__id": number, "__source": source})
+    found = materialize(similar_texts(keyed.select("__id", F.col(f"`{text}`").alias("__text")), "__id", "__text").select("__id", "class_id"))
+    kept = keyed.join(found.where("class_id <> __id").select("__id"), "__id", "left_anti")
+    repeated = materialize(found.groupBy("__id").count().where("count > 1").select("__id"))
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "__id", "left_anti").unionByName(kept.join(repeated, "__id", "left_semi").dropDuplicates(["__id", "__source"]))
+    return kept.select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -153,12 +153,15 @@ def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
                         written(F.col("secrets")).alias("spans"))
 
 
-def redact(df: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """``df`` with every secret span of ``text`` replaced by ``mark``; ``key`` must be unique.
+def redact(df: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
+    """``df`` with every secret span of ``text`` replaced by ``mark``.
 
-    Rows, columns and texts without a secret stay as they are, null texts included.
+    Rows, columns and texts without a secret stay as they are, null texts included. Secrets are
+    looked up by the text itself, so rows need no key.
     """
-    found = find_secrets(df, key, text).where(F.size("secrets") > 0).toDF("__key", "__secrets")
+    same = lambda: F.struct(F.xxhash64(F.col(f"`{text}`")).alias("a"), F.xxhash64(F.lit(1), F.col(f"`{text}`")).alias("b"))
+    texts = df.select(same().alias("__key"), F.col(f"`{text}`").alias("__whole"))
+    found = find_secrets(texts, "__key", "__whole").where(F.size("secrets") > 0).distinct().toDF("__key", "__secrets")
     # Overlapping spans are cut out once: each removes only what lies behind the furthest end so far.
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     whole = F.col(f"`{text}`")
@@ -169,6 +172,6 @@ def redact(df: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "
         return F.struct(F.concat(done["out"], fresh).alias("out"), F.greatest(done["at"], s["end"]).alias("at"))
 
     clean = F.aggregate("__secrets", start, cut, lambda d: F.concat(d["out"], F.substring(whole, d["at"] + 1, F.length(whole))))
-    joined = df.join(found, F.col(f"`{key}`") == F.col("__key"), "left")
+    joined = df.join(found, same() == F.col("__key"), "left")
     return joined.select(*[F.when(F.col("__secrets").isNotNull(), clean).otherwise(whole).alias(text) if c == text
                            else F.col(f"`{c}`") for c in df.columns])

@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 
 from velocast.llm.columns import text_columns
 from velocast.llm.groups import connected_components
-from velocast.llm.jaccard import choose_bands, ngrams
+from velocast.llm.jaccard import NO_ID, choose_bands, ngrams, text_identity
 from velocast.session import materialize
 
 BASE, RATE = 1.1, 20.0  # registers then fit a byte for sets of one to a hundred million shingles
 TILE = 200_000  # shingles that one side of a comparison holds, about
 DOUBT = 12.0  # a candidate is dropped where its best similarity is e^12 times likelier than any at the threshold
-NO_ID = 2 ** 62  # documents without an id are told apart by numbers from here on
 
 
 def shingle_set(text: str, n: int = 4) -> np.ndarray:
@@ -133,8 +132,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n: i
     several texts connects them. Other columns are not read.
     """
     bands, rows = choose_bands(percent / 100, recall, most=200)
-    source = F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")))
-    whole = df.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID) + F.pmod(source, F.lit(NO_ID))).alias("id"), source.alias("source"), F.col(text).alias("text"))
+    number, source = text_identity(key, text)
+    whole = df.select(number.alias("id"), source.alias("source"), F.col(text).alias("text"))
 
     def sketcher():
         registers = register_maker(bands * rows)
