@@ -142,3 +142,14 @@ def test_empty_tables(spark, odd_table):
     assert pieces.encode_decode(none, PIECES).count() == 0
     assert token_counts.count_tokens(none, {"a": -1.0}).count() == 0
     assert packing.pack_texts(none, WORDS).count() == 0
+
+
+def test_words_of_any_letters_equal_the_library():
+    """Capitals, accents, marks, ligatures and signs, alone and inside words."""
+    library = tokenizers.Tokenizer.from_file(WORDS)
+    with open(WORDS, encoding="utf-8") as f:
+        mine = packing.WordTokenizer(f.read())
+    rng = random.Random(2)
+    signs = "abZÉéßẞİıſǅŁÿŸŉª·ΣσςЖж漢字 é\u0307 1½²,.!-_$%&*#\t\n\x0b\u0085\u200b\xad"
+    texts = ["".join(rng.choices(signs, k=rng.randrange(1, 30))) for _ in range(5000)] + [f"{chr(c)}a{chr(c)} b{chr(c)}" for c in range(1, 0x600)]
+    assert all(np.frombuffer(mine.encode(t), "<u4").tolist() == library.encode(t, add_special_tokens=False).ids for t in texts)

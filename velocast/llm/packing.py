@@ -138,23 +138,44 @@ def pack(items: DataFrame, capacity: int, length: str = "length") -> DataFrame:
 PART = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[.,!?;:*$%&#])|[^ \n]++")
 
 
+LETTERS = re.compile(r"[a-zà-öø-įı-ɏ]+")
+
+
+def byte_signs() -> list[str]:
+    """The sign that stands for each byte in a byte-level vocabulary: itself if it prints in Latin-1, else one from U+0100 on."""
+    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in prints else chr(next(others)) for b in range(256)]
+
+
 class WordTokenizer:
-    """Ids of whole texts, from a tokenizer that drops white space and parts letters from other signs."""
+    """Ids of whole texts, from a tokenizer that drops white space, ignores case and parts letters from other signs."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import tokenizers
 
         self.library = tokenizers.Tokenizer.from_str(definition)
+        self.merge = self.library.model.tokenize
+        self.signs = str.maketrans(dict(enumerate(byte_signs())))
         self.known = WordCache(self.learn, limit=300_000)  # the library itself takes much memory
 
     def learn(self, words: list[str]) -> dict[str, bytes]:
-        coded = self.library.encode_batch_fast(words, add_special_tokens=False)
-        return {w: array("I", e.ids).tobytes() for w, e in zip(words, coded)}
+        found, others = {}, []
+        for w in words:
+            # Lower-case Latin letters have nothing to normalise or to part: they go straight to the merges.
+            if LETTERS.fullmatch(w.lower()):
+                sound = w.lower() if w.isascii() else w.lower().encode().decode("latin-1").translate(self.signs)
+                found[w] = array("I", [t.id for t in self.merge(sound)]).tobytes()
+            else:
+                others.append(w)
+        coded = self.library.encode_batch_fast(others, add_special_tokens=False)
+        found.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, coded))
+        return found
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words = PART.findall(text)
+        words = PART.findall(text.encode().lower().decode())  # A-Z only; other capitals follow word by word
         return b"".join(map(self.known.of(words).__getitem__, words))
 
 
