@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 import os
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -181,6 +183,21 @@ def test_expanding_folds(spark):
     assert all(r.test_rows == 2 for r in summary)
 
 
+def test_folds_equal_those_of_sorted_rows(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice([None, *range(9)]), rng.choice("abc"), i) for i in range(500)]
+    df = spark.createDataFrame(rows, "t int, name string, pos long").repartition(5)
+    place = {r[2]: i for i, r in enumerate(sorted(rows, key=lambda r: (r[0] is not None, r)))}
+    got = {r.pos: r.fold for r in splits.expanding_folds(df, ["t", "name", "pos"], 6).collect()}
+    m = 500 // 7
+    assert got == {p: max((i - (500 - 6 * m)) // m, -1) for p, i in place.items()}
+    marked = splits.subsample_test_blocks(splits.expanding_folds(df, ["t", "name", "pos"], 6), 20, 6, "pos").where("in_test")
+    assert {r.fold: r["count"] for r in marked.groupBy("fold").count().collect()} == {i: 20 for i in range(6)}
+    folds = Counter(r.fold for r in splits.shuffled_folds(df, "pos", 3).collect())
+    assert folds == {0: 167, 1: 167, 2: 166}
+    assert {r.fold for r in splits.expanding_folds(df.limit(3), ["t", "name", "pos"], 6).collect()} == {-1}
+
+
 def test_split_random_exact_size(spark):
     df = spark.range(1001).select(F.col("id").alias("k"))
     out = splits.split_random(df, "k", 0.2, 42)
