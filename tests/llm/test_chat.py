@@ -11,6 +11,7 @@ TALKS = {
     3: [("system", "S" * 40)] + [("user" if i % 2 else "assistant", f"turn {i} " + "w" * 60) for i in range(1, 12)],
     4: [("assistant", "long " * 400), ("user", "")],
     5: [("odd: role", "a: b"), ("", ": "), ("assistant", "\\")],
+    7: [("ends\\", "a: b"), ("\\\\", "\\: "), (r"x\: y\y\\: \\", "z"), ("a:", ":b\n: "), (":", "")],
 }
 
 

@@ -26,6 +26,19 @@ def unescape(text: Column, marks: str = TURN_MARKS) -> Column:
     return F.regexp_replace(text, rf"(\\*)\1\\({marks})", "$1$2")
 
 
+# A role up to the mark that ends it: one without a backslash of its own before it.
+ROLE = rf"(?s)^((?:[^\\:]|\\.|:(?! ))*+){SAYS}(.*)$"
+
+
+def written_role(role: Column) -> Column:
+    """The escaped role; backslashes at its end are doubled, so that they do not escape the mark behind it."""
+    return F.regexp_replace(escape(role, ROLE_MARKS), r"(\\+)$", "$1$1")
+
+
+def read_role(role: Column) -> Column:
+    return unescape(F.regexp_replace(role, r"(\\+)\1$", "$1"), ROLE_MARKS)
+
+
 def measured_turns(rows: DataFrame) -> DataFrame:
     """Rows with their number ``n``, ``tokens``, ``upto`` (tokens up to their end) and ``system`` (tokens of the system turn)."""
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text", "tokens")
@@ -91,7 +104,7 @@ def training_windows(rows: DataFrame, budget: int = 2048, history: int = 2) -> D
 
     windows = starts.select("conv_id", F.explode(F.transform("starts", window)).alias("w")).select("conv_id", "w.*")
     parts = windows.withColumn("parts", F.transform("shown", lambda t: F.struct(
-        F.concat(F.lit(OPEN), escape(t["role"], ROLE_MARKS), F.lit(SAYS)).alias("head"), escape(t["text"]).alias("body"),
+        F.concat(F.lit(OPEN), written_role(t["role"]), F.lit(SAYS)).alias("head"), escape(t["text"]).alias("body"),
         ((t["n"] >= F.col("begin")) & (t["role"] == "assistant")).alias("target"))))
     tail = f" {CLOSE}\n"
 
@@ -116,9 +129,9 @@ def read_windows(windows: DataFrame) -> DataFrame:
     new = F.slice(pieces, F.col("repeated") + 1, F.size(pieces) - 1 - F.col("repeated"))
 
     def turn(piece):
-        halves = F.split(piece, rf"(?<!\\){SAYS}", 2)
-        body = F.element_at(halves, 2)
-        return F.struct(unescape(F.substring(F.element_at(halves, 1), F.lit(len(OPEN) + 1), F.length(piece)), ROLE_MARKS).alias("role"),
+        said = F.substring(piece, F.lit(len(OPEN) + 1), F.length(piece))
+        body = F.regexp_extract(said, ROLE, 2)
+        return F.struct(read_role(F.regexp_extract(said, ROLE, 1)).alias("role"),
                         unescape(F.substring(body, F.lit(1), F.length(body) - 1)).alias("text"))
 
     targets = F.transform("loss", lambda s: unescape(F.substring("formatted", s["start"] + 1, s["end"] - s["start"])))
