@@ -1,18 +1,19 @@
 """Document quality scores learnt from labelled examples.
 
 Words get vectors by random indexing: every word owns a sparse random index
-vector, and a word's vector adds up the index vectors of its neighbours.
-A document is the mean and the spread of its word vectors, and a two-layer
-network turns that into a probability, whose temperature is set on examples
-that the network did not train on.
+vector, and a word's vector adds up the index vectors of its neighbours in all
+documents. Words share a table of fixed size by their hash, so that common and
+rare words alike have a vector, whatever the corpus. A document is the mean and
+the spread of its word vectors with the shares of its kinds of words, and a
+two-layer network turns that into a probability, whose temperature is set on
+examples that the network did not train on.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,57 +23,83 @@ from pyspark.sql import functions as F
 from velocast.llm.columns import text_columns
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+|\n")
-AGAIN = "\0again"
 MAX_EXAMPLES = 6000  # labelled documents that a model is fitted on, at most
+ROWS, SIZE, MARKS = 1 << 16, 64, 8  # rows and length of the vectors; signs in an index vector
+KINDS = 8  # other, title, upper, digits, signs, repeated; two are free
 
 
-def tokenize(text: str) -> list[str]:
-    """Words, numbers, signs and line ends; a token that repeats the one before becomes a mark."""
-    tokens = TOKEN.findall(text)
-    return [AGAIN if a == b else b for a, b in zip([None, *tokens], tokens)]
+class Codes(dict):
+    """Token to ``row * KINDS + kind``. Emptied when full, which changes no result."""
 
+    def __missing__(self, token: str) -> int:
+        if len(self) >= 400_000:
+            self.clear()
+        if token.isalpha():
+            kind = 2 if token.isupper() and len(token) > 1 else int(token[0].isupper())
+        else:
+            kind = 3 if token.isdecimal() else 4
+        code = zlib.crc32(token.encode()) % ROWS * KINDS + kind
+        if len(token) <= 48:
+            self[token] = code
+        return code
 
-def shape(token: str) -> str:
-    """What stands for a token outside the vocabulary: its kind, never its letters."""
-    if token.isalpha():
-        return "\0upper" if token.isupper() and len(token) > 1 else "\0title" if token[0].isupper() else "\0lower"
-    return "\0digits" if token.isdecimal() else "\0signs"
 
+CODES = Codes()
 
-class Vocabulary(dict):
-    """Token to row number; unknown tokens fall back to their shape."""
 
-    def __missing__(self, token: str) -> int:
-        return self[shape(token)]
+def encode(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Row and kind of every word, number, sign and line end; one that equals the one before becomes a mark."""
+    tokens = TOKEN.findall(text)
+    codes = np.fromiter(map(CODES.__getitem__, tokens), dtype=np.int64, count=len(tokens))
+    rows, kinds = codes // KINDS, codes % KINDS
+    again = np.flatnonzero(codes[1:] == codes[:-1]) + 1
+    rows[again], kinds[again] = 0, 5
+    return rows, kinds
 
 
-SHAPES = ["\0upper", "\0title", "\0lower", "\0digits", "\0signs", AGAIN]
+def index_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """Places and signs of every row's index vector, the same in every run."""
+    rng = np.random.default_rng(5)
+    return rng.integers(0, SIZE, (ROWS, MARKS)), rng.choice([-1, 1], (ROWS, MARKS))
 
 
-def index_vector(token: str, size: int, marks: int = 8) -> np.ndarray:
-    """The token's own sparse vector of -1, 0 and 1, the same in every run."""
-    rng = np.random.default_rng(zlib.crc32(token.encode()))
-    out = np.zeros(size, dtype=np.float32)
-    out[rng.choice(size, marks, replace=False)] = rng.choice([-1, 1], marks)
-    return out
+def neighbour_sums(df: DataFrame, text: str, window: int = 2) -> DataFrame:
+    """Per ``row`` the sum of the index vectors of all words up to ``window`` places away, as columns ``x0``, ``x1``, ...
 
+    A task adds up its own texts first and passes on at most ``ROWS`` rows.
+    """
+    names = [f"x{i}" for i in range(SIZE)]
 
-def word_vectors(texts: list[list[str]], size: int = 64, words: int = 4000, window: int = 2) -> tuple[Vocabulary, np.ndarray]:
-    """Vocabulary of the commonest tokens and their vectors: own index vector plus scaled neighbours."""
-    seen = Counter(t for tokens in texts for t in set(tokens))
-    common = sorted((t for t, n in seen.items() if n >= 5 and t != AGAIN), key=lambda t: (-seen[t], t))[:words]
-    names = SHAPES + common
-    vocabulary = Vocabulary(zip(names, range(len(names))))
-    index = np.stack([index_vector(t, size) for t in names])
-    context = np.zeros_like(index)
-    for tokens in texts:
-        ids = np.fromiter(map(vocabulary.__getitem__, tokens), dtype=np.int64, count=len(tokens))
-        for step in range(1, window + 1):
-            np.add.at(context, ids[:-step], index[ids[step:]])
-            np.add.at(context, ids[step:], index[ids[:-step]])
-    context /= np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-6)
-    own = index / np.linalg.norm(index, axis=1, keepdims=True)
-    return vocabulary, own + context
+    def run(batches):
+        places, signs = index_vectors()
+        sums = np.zeros(ROWS * SIZE, dtype=np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                words, _ = encode(value.as_py())
+                for start in range(0, len(words), 50_000):
+                    for step in range(1, window + 1):
+                        later = words[start + step:start + step + 50_000]
+                        early = words[start:start + len(later)]
+                        for one, other in ((early, later), (later, early)):
+                            np.add.at(sums, (one[:, None] * SIZE + places[other]).ravel(), signs[other].ravel())
+        table = sums.reshape(ROWS, SIZE)
+        used = np.flatnonzero(table.any(axis=1))
+        for some in np.array_split(used, len(used) // 4096 + 1):
+            yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, table[some].T)], names=["row", *names])
+
+    parts = df.select(F.col(text)).where(F.col(text).isNotNull()).mapInArrow(run, ", ".join(f"{n} long" for n in ["row", *names]))
+    return parts.groupBy("row").agg(*[F.sum(n).alias(n) for n in names])
+
+
+def word_vectors(df: DataFrame, text: str = "text") -> np.ndarray:
+    """One vector per row of the table: the row's own index vector plus that of its surroundings, both of length 1."""
+    found = neighbour_sums(df, text).toArrow()
+    context = np.zeros((ROWS, SIZE), dtype=np.float32)
+    context[found.column("row").to_numpy()] = np.stack([found.column(f"x{i}").to_numpy() for i in range(SIZE)], axis=1)
+    own = np.zeros_like(context)
+    places, signs = index_vectors()
+    np.add.at(own, (np.arange(ROWS)[:, None], places), signs)
+    return sum(x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-6) for x in (own, context))
 
 
 @dataclass
@@ -80,21 +107,20 @@ class QualityModel:
     """A fitted scorer; ``prior`` alone answers when the examples hold only one class."""
 
     prior: float = 0.5
-    vocabulary: dict[str, int] = field(default_factory=dict)
     vectors: np.ndarray | None = None
     layers: tuple = ()
     temperature: float = 1.0
 
-    def pool(self, tokens: list[str]) -> np.ndarray:
-        ids = np.fromiter(map(self.vocabulary.__getitem__, tokens), dtype=np.int64, count=len(tokens))
-        n, size = len(self.vectors), self.vectors.shape[1]
-        if not len(ids):
-            return np.zeros(2 * size + 1, dtype=np.float32)
-        # Counting first keeps the work per text bounded by the vocabulary, however long the text.
-        found, counts = (ids, np.ones(len(ids))) if len(ids) < n else np.unique(ids, return_counts=True)
+    def pool(self, text: str) -> np.ndarray:
+        words, kinds = encode(text)
+        if not len(words):
+            return np.zeros(2 * SIZE + KINDS + 1, dtype=np.float32)
+        # Counting first keeps the memory per text bounded by the table, however long the text.
+        found, counts = (words, np.ones(len(words))) if len(words) < 5000 else np.unique(words, return_counts=True)
         rows, share = self.vectors[found], (counts / counts.sum()).astype(np.float32)
         mean = share @ rows
-        return np.concatenate([mean, np.sqrt(np.maximum(share @ (rows * rows) - mean * mean, 0)), [np.log1p(len(ids)) / 10]])
+        spread = np.sqrt(np.maximum(share @ (rows * rows) - mean * mean, 0))
+        return np.concatenate([mean, spread, np.bincount(kinds, minlength=KINDS) / len(kinds), [np.log1p(len(words)) / 10]])
 
     def logits(self, x: np.ndarray) -> np.ndarray:
         centre, spread, w1, b1, w2, b2 = self.layers
@@ -103,7 +129,7 @@ class QualityModel:
     def score(self, text: str) -> tuple[float]:
         if self.vectors is None:
             return (self.prior,)
-        z = float(self.logits(self.pool(tokenize(text)))) / self.temperature
+        z = float(self.logits(self.pool(text))) / self.temperature
         return (float(1 / (1 + np.exp(-np.clip(z, -30, 30)))),)
 
 
@@ -125,18 +151,18 @@ def train_network(x: np.ndarray, y: np.ndarray, hidden: int = 24, rounds: int =
     return centre, spread, *p
 
 
-def fit(texts: list[str], labels: list[int]) -> QualityModel:
-    """A model of the given examples, in the given order; a fifth of them only sets the temperature."""
+def fit(docs: DataFrame, texts: list[str], labels: list[int], text: str = "text") -> QualityModel:
+    """A model of the given examples, in the given order, over the word vectors of ``docs``.
+
+    A fifth of the examples only sets the temperature.
+    """
     y = np.array(labels, dtype=float)
     prior = float((y.sum() + 1) / (len(y) + 2))
     held = np.arange(len(y)) % 5 == 4
     if min((y[~held] == v).sum() for v in (0, 1)) < 2:
         return QualityModel(prior)
-    one: dict[str, str] = {}  # equal tokens share one string, which keeps the examples small
-    tokens = [[one.setdefault(w, w) for w in tokenize(t)] for t in texts]
-    vocabulary, vectors = word_vectors([t for t, h in zip(tokens, held) if not h])
-    model = QualityModel(prior, vocabulary, vectors)
-    x = np.stack([model.pool(t) for t in tokens])
+    model = QualityModel(prior, word_vectors(docs, text))
+    x = np.stack([model.pool(t) for t in texts])
     model.layers = train_network(x[~held], y[~held])
     z = model.logits(x[held])
     loss = lambda t: np.logaddexp(0, np.where(y[held] > 0, -z, z) / t).mean()
@@ -144,14 +170,6 @@ def fit(texts: list[str], labels: list[int]) -> QualityModel:
     return model
 
 
-def fit_examples(examples: DataFrame, text: str, label: str, order: str, most: int = MAX_EXAMPLES) -> QualityModel:
-    """Fit on at most ``most`` rows, the first by a hash of ``order``; rows without a label are left out."""
-    rows = (examples.select(F.coalesce(F.col(text), F.lit("")).alias("t"), F.col(label).cast("int").alias("y"),
-                            F.xxhash64(order).alias("h"), F.col(order).alias("k"))
-            .where("y in (0, 1)").orderBy("h", "k", "t", "y").limit(most).select("t", "y").collect())
-    return fit([r["t"] for r in rows], [r["y"] for r in rows])
-
-
 def add_scores(df: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's key and ``score``, the probability of label 1. Null texts count as empty; repeats stay."""
     return text_columns(df, [key], text, {"score": "double"}, lambda: model.score)
@@ -172,12 +190,18 @@ def held_out(key: str = "doc_id"):
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
 
-def document_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """A model of the labelled documents outside the held-out fifth."""
-    known = labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
+def document_model(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> QualityModel:
+    """A model of at most ``most`` labelled documents outside the held-out fifth, the first by a hash of their id.
+
+    Word vectors come from all of ``docs``. Labels other than 0 and 1 are left out; a null text counts as empty.
+    """
+    known = labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("y"))
     # Labels are many, examples few: choose before fetching any text.
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(MAX_EXAMPLES)
-    return fit_examples(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "text", "quality", "doc_id")
+    order = [F.xxhash64("doc_id"), "doc_id", "y"]
+    chosen = known.orderBy(*order).limit(most)
+    examples = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("t")).join(F.broadcast(chosen), "doc_id")
+    rows = examples.orderBy(*order, "t").limit(most).select("t", "y").collect()
+    return fit(docs, [r["t"] for r in rows], [r["y"] for r in rows])
 
 
 def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
