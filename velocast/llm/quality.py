@@ -25,6 +25,7 @@ from velocast.llm.columns import text_columns
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+|\n")
 MAX_EXAMPLES = 6000  # labelled documents that a model is fitted on, at most
 ROWS, SIZE, MARKS = 1 << 16, 64, 8  # rows and length of the vectors; signs in an index vector
+PARTS = 128  # pieces in which the table of sums is shuffled
 KINDS = 8  # other, title, upper, digits, signs, repeated; two are free
 
 
@@ -63,14 +64,13 @@ def index_vectors() -> tuple[np.ndarray, np.ndarray]:
     return rng.integers(0, SIZE, (ROWS, MARKS)), rng.choice([-1, 1], (ROWS, MARKS))
 
 
-def neighbour_sums(df: DataFrame, text: str, window: int = 2) -> DataFrame:
-    """Per ``row`` the sum of the index vectors of all words up to ``window`` places away, as columns ``x0``, ``x1``, ...
+def neighbour_sums(df: DataFrame, text: str, window: int = 2) -> np.ndarray:
+    """Per row of the table the sum of the index vectors of all words up to ``window`` places away, over all texts.
 
-    A task adds up its own texts first and passes on at most ``ROWS`` rows.
+    A task adds up its own texts and passes on its sums in ``PARTS`` compressed parts; the tasks behind
+    the shuffle add parts up as they arrive. However many texts there are, each task holds one table.
     """
-    names = [f"x{i}" for i in range(SIZE)]
-
-    def run(batches):
+    def of_texts(batches):
         places, signs = index_vectors()
         sums = np.zeros(ROWS * SIZE, dtype=np.int64)
         for batch in batches:
@@ -82,20 +82,32 @@ def neighbour_sums(df: DataFrame, text: str, window: int = 2) -> DataFrame:
                         early = words[start:start + len(later)]
                         for one, other in ((early, later), (later, early)):
                             np.add.at(sums, (one[:, None] * SIZE + places[other]).ravel(), signs[other].ravel())
-        table = sums.reshape(ROWS, SIZE)
-        used = np.flatnonzero(table.any(axis=1))
-        for some in np.array_split(used, len(used) // 4096 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, table[some].T)], names=["row", *names])
+        for part, own in enumerate(sums.reshape(PARTS, -1)):
+            if own.any():
+                most = np.abs(own).max()
+                small = own.astype(next((t for t in (np.int8, np.int16, np.int32) if most <= np.iinfo(t).max), np.int64))
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "width": pa.array([small.itemsize], pa.int32()),
+                                                  "sums": [pa.compress(small.tobytes(), "zstd", asbytes=True)]})
+
+    def of_parts(batches):
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, width, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                own = np.frombuffer(pa.decompress(packed, ROWS * SIZE // PARTS * width, "zstd", asbytes=True), dtype=f"i{width}")
+                total[part] = total.get(part, 0) + own.astype(np.int64)
+        for part, sums in total.items():
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "sums": [sums.tobytes()]})
 
-    parts = df.select(F.col(text)).where(F.col(text).isNotNull()).mapInArrow(run, ", ".join(f"{n} long" for n in ["row", *names]))
-    return parts.groupBy("row").agg(*[F.sum(n).alias(n) for n in names])
+    parts = df.select(F.col(text)).where(F.col(text).isNotNull()).mapInArrow(of_texts, "part int, width int, sums binary")
+    out = np.zeros((PARTS, ROWS * SIZE // PARTS), dtype=np.int64)
+    for r in parts.repartition("part").mapInArrow(of_parts, "part int, sums binary").collect():
+        out[r["part"]] = np.frombuffer(r["sums"], dtype=np.int64)
+    return out.reshape(ROWS, SIZE)
 
 
 def word_vectors(df: DataFrame, text: str = "text") -> np.ndarray:
     """One vector per row of the table: the row's own index vector plus that of its surroundings, both of length 1."""
-    found = neighbour_sums(df, text).toArrow()
-    context = np.zeros((ROWS, SIZE), dtype=np.float32)
-    context[found.column("row").to_numpy()] = np.stack([found.column(f"x{i}").to_numpy() for i in range(SIZE)], axis=1)
+    context = neighbour_sums(df, text).astype(np.float32)
     own = np.zeros_like(context)
     places, signs = index_vectors()
     np.add.at(own, (np.arange(ROWS)[:, None], places), signs)
