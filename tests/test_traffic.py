@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velocast.functions.measures import parse_reading_time
-from velocast.plans import alignment, traffic
+from velocast.plans import alignment, rollups, traffic
 from velocast.sources import tables
 
 
@@ -57,3 +57,23 @@ def test_hourly_weather_is_filled_between_complete_reports(spark, tmp_path):
     assert got.keys() == set(range(9))
     assert [round(got[h][0], 6) for h in range(9)] == [1.0, 2.333333, 3.666667, 5.0, 7.0, 9.0, 9.0, 9.0, 9.0]
     assert got[0][1] == 0.0
+
+
+def test_index_compares_counters_present_in_both_weeks(spark, tmp_path):
+    def reading(counter, day, count):
+        row = dict.fromkeys([f.name for f in tables.COUNTER_HOURS.fields]) | {"counter_id": counter, "date": datetime(2021, 3, day, 8), "bike_count": count}
+        return tuple(row[f.name] for f in tables.COUNTER_HOURS.fields)
+
+    rows = [reading("a", 1, 100.0), reading("a", 8, 150.0), reading("b", 8, 900.0), reading("b", 22, 30.0), reading("a", 8, 150.0), reading("b", 29, 60.0)]
+    spark.createDataFrame(rows, tables.COUNTER_HOURS).write.parquet(f"{tmp_path}/counter_hours.parquet")
+    got = [(r.week_end.day, r.pairs, r.change, round(r["index"], 6)) for r in traffic.traffic_index(spark, str(tmp_path)).orderBy("week_end").collect()]
+    assert got == [(7, 0, None, 100), (14, 1, 1.5, 150), (21, 0, None, 150), (28, 0, None, 150), (4, 1, 2.0, 300)]
+
+
+def test_lags_count_calendar_weeks(spark):
+    weeks = [("2021-03-01", 1.0, 9.0), ("2021-03-08", 2.0, 5.0), ("2021-03-22", 4.0, 3.0), ("2021-03-29", None, 1.0)]
+    df = spark.createDataFrame(weeks, "start string, mean_cases double, mean_log double").withColumn("start", F.to_date("start"))
+    got = {r.lag: r for r in rollups.lagged_line(df, 5).collect()}
+    assert [got[i].n for i in range(6)] == [3, 2, 1, 2, 1, 0]
+    assert (got[1].slope, got[1].intercept) == (-4 / 3, 5 + 4 / 3) and round(got[1].r, 9) == -1
+    assert got[2].slope is None and got[5].intercept is None

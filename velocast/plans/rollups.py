@@ -51,6 +51,30 @@ def weekly_cases_vs_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cases.join(counts, "week", "full").select("week", "mean_cases", "mean_log")
 
 
+def lagged_line(weeks: DataFrame, lags: int = 8) -> DataFrame:
+    """Line of ``mean_log`` on the ``mean_cases`` of ``lag`` calendar weeks before, for each lag from 0 to ``lags``.
+
+    ``weeks`` has one row per Monday ``start``. ``slope`` and ``intercept`` are null without two
+    different case means, ``r`` also without two different log means.
+    """
+    lag, nothing = F.explode(F.sequence(F.lit(0), F.lit(lags))), F.lit(None).cast("double")
+    sides = F.array(F.struct(F.col("start").alias("week"), F.col("mean_log").alias("y"), nothing.alias("x")),
+                    F.struct(F.date_add("start", F.col("lag") * 7).alias("week"), nothing.alias("y"), F.col("mean_cases").alias("x")))
+    paired = weeks.select("*", lag.alias("lag")).select("lag", F.inline(sides)).groupBy("lag", "week").agg(F.max("x").alias("x"), F.max("y").alias("y"))
+    fit = paired.groupBy("lag").agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+                                    F.regr_sxy("y", "x").alias("sxy"), F.regr_avgx("y", "x").alias("x"), F.regr_avgy("y", "x").alias("y"))
+    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
+    every = weeks.sparkSession.range(lags + 1).select(F.col("id").cast("int").alias("lag")).join(fit, "lag", "left")
+    return every.select("lag", F.coalesce("n", F.lit(0)).alias("n"), slope.alias("slope"), (F.col("y") - slope * F.col("x")).alias("intercept"),
+                        F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("r"))
+
+
+def case_lag_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether rising case numbers lower traffic, and after how many weeks: a line per lag of 0 to 8 weeks."""
+    weeks = weekly_cases_vs_counts(spark, tables_dir)
+    return lagged_line(weeks.withColumn("start", F.to_date(F.substring("week", 1, 10))))
+
+
 def weekly_trend_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OLS line through weekly mean counts against week index x = 0, 1, ...
 
@@ -117,3 +141,10 @@ x AS (SELECT week_end, (row_number() OVER (ORDER BY week_end) - 1) AS x, mean_co
 f AS (SELECT regr_slope(mean_count, x) AS b, regr_intercept(mean_count, x) AS a FROM x)
 SELECT week_end, x, mean_count, a + b * x AS fitted, b AS slope, a AS intercept FROM x, f
 """
+
+CASE_LAG_FIT_SQL = f"""
+WITH w AS (SELECT CAST(week[1:10] AS DATE) AS s, mean_cases AS x, mean_log AS y FROM ({WEEKLY_CASES_VS_COUNTS_SQL})),
+p AS (SELECT l.lag, a.y, b.x FROM (SELECT unnest(range(9)) AS lag) l LEFT JOIN (w a JOIN w b ON a.y IS NOT NULL AND b.x IS NOT NULL)
+      ON a.s = b.s + CAST(7 * l.lag AS INTEGER))
+SELECT lag, count(x) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, corr(y, x) AS r FROM p GROUP BY 1
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from velocast.functions import calendar as cal
 from velocast.functions.measures import log_label
+from velocast.operators import timeseries as ts
 from velocast.plans import alignment
 from velocast.session import materialize, new_version, table_dir
 from velocast.sources import tables
@@ -98,6 +99,25 @@ def rain_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("ratio", F.when(F.col("expected") != 0, F.col("observed") / F.col("expected")))
 
 
+def traffic_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly trend of the network over counters that report in both weeks, 100 in the first week.
+
+    Every reading is grouped once at its own time and once a week later, so that pairs need one
+    aggregate and no join. A week without a change keeps the index of the week before.
+    """
+    readings = tables.counter_hours(spark, tables_dir, ["counter_id", "date", "bike_count"]).where("bike_count >= 0")
+    nothing, count = F.lit(None).cast("double"), F.col("bike_count")
+    twice = F.array(F.struct(F.col("date").alias("time"), count.alias("now"), nothing.alias("before")),
+                    F.struct((F.col("date") + F.expr("INTERVAL 168 HOURS")).alias("time"), nothing.alias("now"), count.alias("before")))
+    pairs = (readings.select("counter_id", F.inline(twice)).groupBy("counter_id", "time").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+             .where("now is not null and before is not null"))
+    weeks = pairs.groupBy(cal.week_end("time").alias("week_end")).agg(F.count("*").alias("pairs"), F.sum("now").alias("now"), F.sum("before").alias("before"))
+    change = F.when((F.col("now") > 0) & (F.col("before") > 0), F.col("now") / F.col("before"))
+    upto = F.sum(F.log(F.coalesce("change", F.lit(1.0)))).over(Window.orderBy("week_end"))  # one row per week
+    every = ts.week_grid(readings, "date").join(weeks, "week_end", "left").withColumn("change", change)
+    return every.select("week_end", F.coalesce("pairs", F.lit(0)).alias("pairs"), "change", (100 * F.exp(upto)).alias("index"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for result checks.
 _BEST_SQL = "SELECT counter_id, date, max(bike_count) AS c FROM counter_hours WHERE bike_count >= 0 GROUP BY 1, 2"
 
@@ -122,3 +142,12 @@ SELECT counter_id, date, c AS bike_count, filled, lag(c, 24) OVER w AS day_befor
   avg(c) OVER (PARTITION BY counter_id ORDER BY date ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING) AS week_mean
 FROM f WINDOW w AS (PARTITION BY counter_id ORDER BY date)
 """
+
+TRAFFIC_INDEX_SQL = f"""
+WITH r AS ({_BEST_SQL}),
+p AS (SELECT CAST(date_trunc('week', a.date) AS DATE) + 6 AS week_end, count(*) AS n, sum(a.c) AS now, sum(b.c) AS before
+      FROM r a JOIN r b ON a.counter_id = b.counter_id AND a.date = b.date + INTERVAL 168 HOUR GROUP BY 1),
+g AS (SELECT CAST(unnest(generate_series(date_trunc('week', min(date)), date_trunc('week', max(date)), INTERVAL 7 DAY)) AS DATE) + 6 AS week_end FROM r),
+c AS (SELECT week_end, coalesce(n, 0) AS pairs, CASE WHEN now > 0 AND before > 0 THEN now / before END AS change FROM g LEFT JOIN p USING (week_end))
+SELECT week_end, pairs, change, 100 * product(coalesce(change, 1)) OVER (ORDER BY week_end) AS index FROM c
+"""
