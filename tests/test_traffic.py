@@ -1,6 +1,6 @@
 """Rain losses, reading-time texts and further jobs, worked out by hand on made-up rows."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,3 +77,18 @@ def test_lags_count_calendar_weeks(spark):
     assert [got[i].n for i in range(6)] == [3, 2, 1, 2, 1, 0]
     assert (got[1].slope, got[1].intercept) == (-4 / 3, 5 + 4 / 3) and round(got[1].r, 9) == -1
     assert got[2].slope is None and got[5].intercept is None
+
+
+def test_lagged_counts_fill_gaps_and_move_readings_once(spark):
+    start = datetime(2021, 3, 1)
+    read = {h: float(h % 50) for h in range(400) if h % 90 != 5}
+    df = spark.createDataFrame([("a", start + timedelta(hours=h), c) for h, c in read.items()], "counter_id string, date timestamp, bike_count double")
+    table = traffic.lagged_counts(df)
+    assert table._jdf.queryExecution().toString().split("== Physical Plan ==")[1].count("Exchange hashpartitioning") == 1
+    got, filled = table.orderBy("date").collect(), []
+    for h in range(400):
+        filled.append(read.get(h, filled[h - 168] if h >= 168 else None))
+        week = [c for c in filled[max(0, h - 168):h] if c is not None]
+        assert (got[h].date, got[h].bike_count, got[h].filled) == (start + timedelta(hours=h), filled[h], h not in read)
+        assert (got[h].day_before, got[h].week_before) == (filled[h - 24] if h >= 24 else None, filled[h - 168] if h >= 168 else None)
+        assert got[h].week_mean == (pytest.approx(sum(week) / len(week)) if week else None)

@@ -60,20 +60,29 @@ def seasonal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasonal_means(all_readings.where(F.col("date") < first), test)
 
 
-def lagged_counter_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A row per counter and hour of its span, gaps filled from the same weekday and hour before, with lagged counts."""
-    rows = tables.counter_hours(spark, tables_dir, ["counter_id", "date", "bike_count"]).withColumn("date", F.date_trunc("hour", "date"))
-    readings = best_readings(rows, ["counter_id", "date"])
-    span = readings.groupBy("counter_id").agg(F.min("date").alias("a"), F.max("date").alias("b"))
-    hours = span.select("counter_id", F.explode(cal.hour_grid(F.col("a"), F.col("b"))).alias("date"))
-    full = hours.join(readings, ["counter_id", "date"], "left")
-    # Windows hold one counter's hours, which the calendar bounds.
+def lagged_counts(readings: DataFrame) -> DataFrame:
+    """One reading per counter and hour made gap-free, with the counts of a day and a week before and the mean of the week before."""
+    # Windows hold one counter's hours, which the calendar bounds; all of them work on readings that are moved once.
+    order = Window.partitionBy("counter_id").orderBy("date")
+    until = F.coalesce(F.lead("date").over(order) - F.expr("INTERVAL 1 HOUR"), F.col("date"))
+    hours = readings.select("counter_id", F.col("date").alias("read"), "bike_count", until.alias("until")).select(
+        "counter_id", "read", "bike_count", F.explode(cal.hour_grid(F.col("read"), F.col("until"))).alias("date"))
+    full = hours.select("counter_id", "date", F.when(F.col("date") == F.col("read"), F.col("bike_count")).alias("bike_count"))
     season = Window.partitionBy("counter_id", *_season()).orderBy("date")
     filled = full.select("counter_id", "date", F.last("bike_count", ignorenulls=True).over(season).alias("bike_count"),
                          F.col("bike_count").isNull().alias("filled"))
-    order = Window.partitionBy("counter_id").orderBy("date")
-    return filled.select("*", F.lag("bike_count", 24).over(order).alias("day_before"), F.lag("bike_count", 168).over(order).alias("week_before"),
-                         F.avg("bike_count").over(order.rowsBetween(-168, -1)).alias("week_mean"))
+    # A week is the sum of seven days, so that no row adds up 168 others.
+    day = order.rowsBetween(-24, -1)
+    days = filled.select("*", F.sum("bike_count").over(day).alias("total"), F.count("bike_count").over(day).alias("n"))
+    week = lambda c: sum((F.coalesce(F.lag(c, 24 * k).over(order), F.lit(0)) for k in range(1, 7)), F.coalesce(c, F.lit(0)))
+    return days.select("counter_id", "date", "bike_count", "filled", F.lag("bike_count", 24).over(order).alias("day_before"),
+                       F.lag("bike_count", 168).over(order).alias("week_before"), F.try_divide(week("total"), week("n")).alias("week_mean"))
+
+
+def lagged_counter_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A row per counter and hour of its span, gaps filled from the same weekday and hour before, with lagged counts."""
+    rows = tables.counter_hours(spark, tables_dir, ["counter_id", "date", "bike_count"]).withColumn("date", F.date_trunc("hour", "date"))
+    return lagged_counts(best_readings(rows, ["counter_id", "date"]))
 
 
 def rain_losses(readings: DataFrame) -> DataFrame:
