@@ -1,5 +1,6 @@
 """Rain losses, reading-time texts and further jobs, worked out by hand on made-up rows."""
 
+import math
 from datetime import datetime, timedelta
 
 import pytest
@@ -92,3 +93,14 @@ def test_lagged_counts_fill_gaps_and_move_readings_once(spark):
         assert (got[h].date, got[h].bike_count, got[h].filled) == (start + timedelta(hours=h), filled[h], h not in read)
         assert (got[h].day_before, got[h].week_before) == (filled[h - 24] if h >= 24 else None, filled[h - 168] if h >= 168 else None)
         assert got[h].week_mean == (pytest.approx(sum(week) / len(week)) if week else None)
+
+
+def test_seasonal_means_group_readings_once(spark):
+    mondays = [("a", datetime(2021, 3, d, 8), float(d)) for d in (1, 8, 15, 22, 29)] + [("a", datetime(2021, 3, 29, 8), 3.0), ("b", datetime(2021, 3, 1, 8), 0.0)]
+    readings = spark.createDataFrame(mondays, "counter_id string, date timestamp, bike_count double")
+    rows = spark.createDataFrame([(c, datetime(2021, 4, 5, h)) for c, h in (("a", 8), ("c", 8), ("a", 9))], "counter_id string, date timestamp")
+    means = traffic.seasonal_means(readings, rows)
+    assert "Window" not in means._jdf.queryExecution().toString()
+    logs = [math.log1p(d) for d in (1, 8, 15, 22, 29)]
+    got = {(r.counter_id, r.date.hour): (r.log_bike_count, r.used) for r in means.collect()}
+    assert got == {("a", 8): (pytest.approx(sum(logs[1:]) / 4), 4), ("c", 8): (pytest.approx(sum(logs) / 6), 6), ("a", 9): (None, 0)}

@@ -22,28 +22,32 @@ def _season(date: str | Column = "date") -> list[Column]:
     return [cal.weekday(date).alias("weekday"), F.hour(date).alias("hour")]
 
 
-def seasonal_means(history: DataFrame, rows: DataFrame, latest: int = 4) -> DataFrame:
+def seasonal_means(readings: DataFrame, rows: DataFrame, latest: int = 4) -> DataFrame:
     """``rows`` with ``log_bike_count``, the mean log count of the counter's latest readings at their weekday and hour.
 
     A counter without such readings takes the mean of all counters' readings there. ``used`` is the
-    number of readings in the mean. ``history`` holds one reading per counter and hour.
+    number of readings in the mean. ``readings`` may be raw: the largest count of a counter and hour holds.
     """
-    y = history.select("counter_id", "date", log_label("bike_count").alias("y"), *_season())
-    newest = Window.partitionBy("counter_id", "weekday", "hour").orderBy(F.desc("date"))
-    own = (y.withColumn("age", F.row_number().over(newest)).where(F.col("age") <= latest)
-           .groupBy("counter_id", "weekday", "hour").agg(F.avg("y").alias("own"), F.count("*").alias("n")))
-    network = y.groupBy("weekday", "hour").agg(F.avg("y").alias("all"), F.count("*").alias("m"))  # 168 rows
-    joined = rows.select("*", *_season()).join(own, ["counter_id", "weekday", "hour"], "left").join(network, ["weekday", "hour"], "left")
+    groups = ["counter_id", "weekday", "hour"]
+    # All steps below need a group's readings together, so they are moved once.
+    dealt = readings.select("counter_id", "date", "bike_count", *_season()).repartition(*groups)
+    y = best_readings(dealt, [*groups, "date"]).withColumn("y", log_label("bike_count"))
+    newest = Window.partitionBy(*groups).orderBy(F.desc("date"))
+    recent = F.col("age") <= latest
+    own = materialize(y.withColumn("age", F.row_number().over(newest)).groupBy(*groups).agg(
+        F.avg(F.when(recent, F.col("y"))).alias("own"), F.count_if(recent).alias("n"), F.sum("y").alias("total"), F.count("*").alias("size")))
+    network = own.groupBy("weekday", "hour").agg((F.sum("total") / F.sum("size")).alias("all"), F.sum("size").alias("m"))  # 168 rows
+    joined = rows.select("*", *_season()).join(own.drop("total", "size"), groups, "left").join(F.broadcast(network), ["weekday", "hour"], "left")
     return joined.select(*rows.columns, F.coalesce("own", "all").alias("log_bike_count"),
                          F.coalesce("n", "m", F.lit(0)).cast("long").alias("used"))
 
 
-def seasonal_rmse(history: DataFrame, days: int = 30) -> DataFrame:
+def seasonal_rmse(readings: DataFrame, days: int = 30) -> DataFrame:
     """Error of :func:`seasonal_means` on the last days, forecast from earlier readings only: ``n`` and ``rmse``."""
-    cut = history.agg(F.max("date") - F.expr(f"INTERVAL {days} DAYS")).scalar()
-    marked = history.withColumn("late", F.col("date") > cut)
-    held = marked.where("late").select("counter_id", "date", log_label("bike_count").alias("actual"))
-    scored = seasonal_means(marked.where("not late").drop("late"), held)
+    cut = readings.where("bike_count >= 0").agg(F.max("date") - F.expr(f"INTERVAL {days} DAYS")).scalar()
+    marked = readings.withColumn("late", F.col("date") > cut)
+    held = best_readings(marked.where("late"), ["counter_id", "date"]).select("counter_id", "date", log_label("bike_count").alias("actual"))
+    scored = seasonal_means(marked.where("not late"), held)
     return scored.agg(F.count("log_bike_count").alias("n"), F.sqrt(F.avg(F.pow(F.col("actual") - F.col("log_bike_count"), 2))).alias("rmse"))
 
 
@@ -53,11 +57,11 @@ def seasonal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rule's own error on the last 30 days of readings is written to the ``seasonal_error`` table.
     """
     test = tables.counter_hours_test(spark, tables_dir, ["counter_id", "date"])
-    all_readings = best_readings(tables.counter_hours(spark, tables_dir, ["counter_id", "date", "bike_count"]), ["counter_id", "date"])
+    readings = tables.counter_hours(spark, tables_dir, ["counter_id", "date", "bike_count"])
     error = new_version(table_dir(spark, "seasonal_error", tables.table_path(tables_dir, "counter_hours")))
-    seasonal_rmse(all_readings).write.parquet(error)
+    seasonal_rmse(readings).write.parquet(error)
     first = test.agg(F.min("date")).scalar()
-    return seasonal_means(all_readings.where(F.col("date") < first), test)
+    return seasonal_means(readings.where(F.col("date") < first), test)
 
 
 def lagged_counts(readings: DataFrame) -> DataFrame:
