@@ -3,11 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from velocast import session
 from velocast.functions.holidays import flag_holidays
 from velocast.plans import ingestion, profiling, streams
-from velocast.sources import ingest, tables
+from velocast.sources import ingest, sinks, tables
 
 
 def reading(counter: str, day: str, count: float | None, site_name: str = "Quai", site: int = 1):
@@ -88,3 +89,14 @@ def test_holiday_effect_keeps_sites_without_weekday_readings(spark, tmp_path):
     write(spark, rows, f"{tmp_path}/counter_hours.parquet")
     got = {r.site_id: (r.holiday_mean, r.workday_mean, r.ratio) for r in profiling.holiday_effect(spark, str(tmp_path)).collect()}
     assert got == {1: (10.0, 40.0, 0.25), 2: (None, None, None)}
+
+
+def test_the_submission_file_is_written_without_sorting_it_again(spark, tmp_path):
+    numbered = spark.range(0, 1000, 1, 5).select(F.col("id").alias("Id"), F.lit(0.5).alias("log_bike_count"))
+    spark.sparkContext.setJobGroup("submission", "writes one file")
+    sinks.write_submission(numbered, f"{tmp_path}/out")
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup("submission")] == [1]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    (file,) = tmp_path.glob("out/*.csv")
+    assert file.read_text().split() == ["Id,log_bike_count", *[f"{i},0.5" for i in range(1000)]]
