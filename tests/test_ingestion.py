@@ -28,6 +28,13 @@ def test_white_space_of_every_kind_is_removed(spark, tmp_path):
     assert [r.site_name for r in ingestion.ingest_counter_hours(spark, str(tmp_path)).collect()] == ["Quai  Est"]
 
 
+def test_readings_are_cleaned_without_moving_their_texts(spark):
+    rows = [reading("1-1", "2021-03-01", 4.0, "Quai A"), reading("1-1", "2021-03-01", 4.0, " Quai B "), reading("1-1", "2021-03-01", 3.0, "Quai C")]
+    clean, _ = ingest.split_counter_hours(spark.createDataFrame(rows, tables.COUNTER_HOURS).withColumn("date", F.col("date").cast("timestamp")))
+    assert "hashpartitioning(counter_id" not in clean._jdf.queryExecution().toString()
+    assert [(r.counter_id, r.site_name, r.bike_count) for r in clean.collect()] == [("1-1", "Quai A", 4.0)]
+
+
 def test_all_rows_quarantined_gives_an_empty_table(spark, tmp_path):
     write(spark, [reading("1-1", "2021-03-01", None), reading("1-1", "2021-03-02", -1.0)], f"{tmp_path}/counter_hours.parquet")
     assert ingestion.ingest_counter_hours(spark, str(tmp_path)).count() == 0

@@ -283,3 +283,12 @@ def test_broadcast_if_small_falls_back_to_shuffle_join(spark):
         assert plain.count() == hinted.count() == 10
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_folded_columns_keep_rows_and_order(spark):
+    rows = [("b", "y", 1), ("b", None, 2), (None, "x", 3), ("a", "z", 4), ("b", "y", 5)]
+    df = spark.createDataFrame(rows, "k string, v string, n int")
+    short, kinds = ordering.fold_columns(df, ["k", "v"])
+    got = {r.n: (r["_key"], r["_kind"]) for r in short.collect()}
+    assert got == {3: (None, 0), 4: (1, 1), 2: (2, 2), 1: (2, 3), 5: (2, 3)}
+    assert sorted(tuple(r) for r in ordering.unfold_columns(short, kinds).select("n", "k", "v").collect()) == sorted((n, k, v) for k, v, n in rows)

@@ -52,7 +52,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table_path: str, staging_path:
             merged = batch.unionByName(old.select(batch.columns))
         values = [c for c in ingest.CLEAN_COUNTER_COLUMNS if c not in ("counter_id", "date")]
         best = keep_largest_per_key(merged, ["counter_id", "date"], "bike_count", values)
-        ingest.write_counter_hours(best.select(*ingest.CLEAN_COUNTER_COLUMNS), staged)
+        ingest.write_counter_hours(ingest.gather_months(best.select(*ingest.CLEAN_COUNTER_COLUMNS)), staged)
     ready = spark.read.schema(ingest.CLEAN_COUNTER_SCHEMA).parquet(staged)
     ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path)
 
