@@ -1,5 +1,6 @@
 """Ingestion and streams over made-up readings: dirty text, empty results, stops and restarts."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -35,6 +36,14 @@ def test_readings_are_cleaned_without_moving_their_texts(spark):
     assert [(r.counter_id, r.site_name, r.bike_count) for r in clean.collect()] == [("1-1", "Quai A", 4.0)]
 
 
+def test_all_files_that_wait_are_merged_at_once(spark, tmp_path):
+    write(spark, [reading("1-1", f"2021-03-01T{h % 24:02d}:00:00", float(h)) for h in range(80)], f"{tmp_path}/counter_hours.parquet", parts=80)
+    got = streams.stream_ingest_counter_hours(spark, str(tmp_path))
+    assert sorted(r.bike_count for r in got.collect()) == [float(h) for h in range(56, 80)]
+    quarantine = streams._folders(spark, str(tmp_path), "readings", "quarantine")[0]
+    assert os.listdir(quarantine.removeprefix("file:")) == ["batch=0"]
+
+
 def test_all_rows_quarantined_gives_an_empty_table(spark, tmp_path):
     write(spark, [reading("1-1", "2021-03-01", None), reading("1-1", "2021-03-02", -1.0)], f"{tmp_path}/counter_hours.parquet")
     assert ingestion.ingest_counter_hours(spark, str(tmp_path)).count() == 0

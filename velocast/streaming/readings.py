@@ -24,10 +24,15 @@ from velocast.session import exists, is_complete, is_file
 from velocast.sources import ingest, tables
 
 
-def reading_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """Stream of raw readings from Parquet files appearing in ``landing_dir`` (or from that one file)."""
+def reading_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of raw readings from Parquet files appearing in ``landing_dir`` (or from that one file).
+
+    By default a batch takes in all files that wait, since each merge writes the months anew that it touches.
+    """
     tables.use_utc(spark)
-    reader = spark.readStream.schema(tables.COUNTER_HOURS).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(tables.COUNTER_HOURS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, landing_dir):  # streams watch folders
         landing_dir, name = landing_dir.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
@@ -44,14 +49,17 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
 def merge_batch(batch: DataFrame, batch_id: int, table_path: str, staging_path: str) -> None:
     """Fold clean readings into the months of the table that they belong to; the largest count of a key wins."""
     spark, staged = batch.sparkSession, f"{staging_path}/batch={batch_id}"
+    if not exists(spark, table_path):  # nothing to merge with; what a stopped write leaves is merged when the batch is repeated
+        ingest.write_counter_hours(batch, table_path)
+        return
     if not is_complete(spark, staged):
-        months = [r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
-        merged = batch
-        if exists(spark, table_path):
-            old = spark.read.schema(ingest.CLEAN_COUNTER_SCHEMA).parquet(table_path).where(F.col("month").isin(months))
-            merged = batch.unionByName(old.select(batch.columns))
+        arrived = f"{staging_path}/arrived={batch_id}"
+        ingest.write_counter_hours(batch, arrived)
+        new = spark.read.schema(ingest.CLEAN_COUNTER_SCHEMA).parquet(arrived)
+        months = [r[0] for r in new.select("month").distinct().collect()]
+        old = spark.read.schema(ingest.CLEAN_COUNTER_SCHEMA).parquet(table_path).where(F.col("month").isin(months))
         values = [c for c in ingest.CLEAN_COUNTER_COLUMNS if c not in ("counter_id", "date")]
-        best = keep_largest_per_key(merged, ["counter_id", "date"], "bike_count", values)
+        best = keep_largest_per_key(new.unionByName(old), ["counter_id", "date"], "bike_count", values)
         ingest.write_counter_hours(ingest.gather_months(best.select(*ingest.CLEAN_COUNTER_COLUMNS)), staged)
     ready = spark.read.schema(ingest.CLEAN_COUNTER_SCHEMA).parquet(staged)
     ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path)
