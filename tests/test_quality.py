@@ -6,6 +6,7 @@ and the odd tables (nulls, repeats, re-sent corrections).
 
 import datetime as dt
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -128,3 +129,9 @@ def test_holiday_effect_by_hour_matches_pandas(spark):
 def profiling_holidays(spark):
     from velocast.functions.holidays import french_holidays, holiday_days
     return holiday_days(french_holidays(spark)).collect()
+
+
+def test_readings_are_audited_without_moving_their_texts(spark):
+    marked = quality.broken_rules(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    plan = marked._jdf.queryExecution().toString()
+    assert "hashpartitioning(source" in plan and not re.search(r"hashpartitioning\(source#\d+, counter_id", plan)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.operators import timeseries
+from velocast.operators.ordering import fold_columns, unfold_columns
 from velocast.session import new_version, table_dir
 from velocast.sources import tables
 from velocast.sources.ingest import normalise_nfc
@@ -90,7 +91,8 @@ def broken_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = normalise_nfc(rows.select("counter_id", "counter_name", "source").distinct(), "counter_name")
     counters = names.groupBy("counter_id").agg((F.count_distinct("counter_name") > 1).alias("conflict"),
                                                F.max(F.col("source") == "counter_hours").alias("history"))
-    copies = rows.groupBy("source", "counter_id", "date").agg(F.count("*").alias("copies")).where("copies > 1")
+    short, kinds = fold_columns(rows, [c for c in keep if c != "date"])
+    copies = short.groupBy("source", "_key", "date").agg(F.count("*").alias("copies")).where("copies > 1")
     count, label = F.col("bike_count"), F.col("log_bike_count")
     readings = F.col("source") == "counter_hours"
     tests = {
@@ -104,7 +106,7 @@ def broken_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "no_history": ~readings & ~F.col("history"),
     }
     marks = F.array_compact(F.array(*[F.when(t, F.lit(name)) for name, t in tests.items()]))
-    joined = rows.join(copies, ["source", "counter_id", "date"], "left").join(counters, "counter_id", "left")
+    joined = unfold_columns(short.join(copies, ["source", "_key", "date"], "left"), kinds.join(counters, "counter_id", "left"))
     return joined.select("source", *keep, "bike_count", "log_bike_count", marks.alias("broken"))
 
 
